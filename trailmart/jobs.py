@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trailmart import settings
 from trailmart.operators.incremental import BATCH_DAY, late_rows, with_batch_day
-from trailmart.plans import approx, dashboards, quality, reconcile, reports, silver, star
+from trailmart.plans import approx, dashboards, history, landing, quality, reconcile, reports, star
 from trailmart.plans.bronze import accepted_feed_rows
 from trailmart.plans.warehouse import Warehouse, bronze_tables, build_warehouse
 from trailmart.sources import feeds as feed_defs
@@ -104,6 +104,17 @@ def silver_categories(spark: SparkSession, feed_dir: str, run_ts: dt.datetime =
     return warehouse(spark, feed_dir, run_ts=run_ts).silver_categories
 
 
+# --- history -----------------------------------------------------------------
+
+def history_customers(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    accepted = accepted_feed_rows(read_feed(spark, feed_dir, feed_defs.CUSTOMERS))
+    return history.history_customers(accepted, as_of)
+
+
+def history_products(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return history.history_products(accepted_feed_rows(read_feed(spark, feed_dir, feed_defs.PRODUCTS)))
+
+
 # --- star schema -------------------------------------------------------------
 
 def dim_customers(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -326,3 +337,19 @@ def check_relationships(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def check_suite(spark: SparkSession, feed_dir: str) -> DataFrame:
     return quality.check_suite(checked_tables(spark, feed_dir))
+
+
+# --- landed sales files ------------------------------------------------------
+
+def _landed_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{feed_dir.rstrip('/')}/landing_files.parquet")
+
+
+def landing_header_check(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per landed sales file: header verdict, body lines and malformed lines."""
+    return landing.header_check(_landed_lines(spark, feed_dir))
+
+
+def landing_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every landed sales line that cannot be loaded, with the reason."""
+    return landing.quarantine(_landed_lines(spark, feed_dir))
