@@ -8,6 +8,7 @@ gold tables instead of re-running the cleaning and merge plans.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 from functools import reduce
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trailmart import settings
 from trailmart.operators.incremental import BATCH_DAY, late_rows, with_batch_day
-from trailmart.plans import approx, dashboards, history, landing, quality, reconcile, reports, star
+from trailmart.plans import approx, dashboards, history, landing, publish, quality, reconcile, refresh, reports, star
 from trailmart.plans.bronze import accepted_feed_rows
 from trailmart.plans.warehouse import Warehouse, bronze_tables, build_warehouse
 from trailmart.sources import feeds as feed_defs
@@ -353,3 +354,28 @@ def landing_header_check(spark: SparkSession, feed_dir: str) -> DataFrame:
 def landing_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every landed sales line that cannot be loaded, with the reason."""
     return landing.quarantine(_landed_lines(spark, feed_dir))
+
+
+# --- scheduled refresh -------------------------------------------------------
+
+def _job_dir(spark: SparkSession, name: str, feed_dir: str) -> str:
+    """A folder for a job's stored tables under the session's checkpoint directory."""
+    base = spark.sparkContext.getCheckpointDir()
+    if base is None:
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder for the warehouse tables")
+    digest = hashlib.sha1(os.path.normpath(feed_dir).encode()).hexdigest()[:12]
+    return f"{base.rstrip('/')}/{name}-{digest}"
+
+
+def refresh_warehouse(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF,
+                      run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Run the scheduled refresh over every new batch of the six feeds; rows per written table."""
+    return refresh.refresh_warehouse(spark, read_raw_feeds(spark, feed_dir),
+                                     _job_dir(spark, "warehouse", feed_dir), as_of, run_ts)
+
+
+def publish_reports(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Refresh, then materialize every report and dashboard table; rows per published table."""
+    target = _job_dir(spark, "warehouse", feed_dir)
+    refresh.refresh_warehouse(spark, read_raw_feeds(spark, feed_dir), target, as_of)
+    return publish.publish_reports(spark, target, as_of)

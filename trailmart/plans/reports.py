@@ -160,12 +160,16 @@ def fraud_signals(fact: DataFrame, customers: DataFrame) -> DataFrame:
     baseline = (fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
         F.avg("sales_amount").alias("avg_sales_per_order"),
         F.avg("quantity").alias("avg_qty_per_order"),
+        F.sum("sales_amount").alias("_amount_sum"), F.count("sales_amount").alias("_amount_n"),
+        F.sum("quantity").alias("_qty_sum"), F.count("quantity").alias("_qty_n"),
         _orders().alias("total_orders"),
         F.min("order_date").alias("_first_order")))
     lines = (fact.join(baseline, "customer_key", "left")
              .join(customers.select("customer_key", "country"), "customer_key", "left"))
-    amount_dev = safe_divide(F.abs(F.col("sales_amount") - F.col("avg_sales_per_order")), F.col("avg_sales_per_order"))
-    qty_dev = safe_divide(F.abs(F.col("quantity") - F.col("avg_qty_per_order")), F.col("avg_qty_per_order"))
+    # |x - s/n| / (s/n) = |x*n - s| / s: one division of exact integers, so ties round exactly.
+    amount_dev = safe_divide(F.abs(F.col("sales_amount") * F.col("_amount_n") - F.col("_amount_sum")),
+                             F.col("_amount_sum"))
+    qty_dev = safe_divide(F.abs(F.col("quantity") * F.col("_qty_n") - F.col("_qty_sum")), F.col("_qty_sum"))
     scored = (lines
               .withColumn("days_since_first_order", F.datediff("order_date", "_first_order"))
               .withColumn("_amount_dev", amount_dev).withColumn("_qty_dev", qty_dev)
@@ -264,7 +268,7 @@ def product_cannibalization(fact: DataFrame, products: DataFrame) -> DataFrame:
     known = joined.where(F.col("category").isNotNull() & F.col("order_month").isNotNull())
     w = Window.partitionBy("category", "order_month")
     out = known.withColumn("total_category_sales", F.sum("_sales").over(w))
-    share = _round(safe_divide(F.col("_sales"), F.col("total_category_sales")) * 100, 2)
+    share = _round(safe_divide(F.col("_sales") * 100, F.col("total_category_sales")), 2)
     return out.select("product_key", "product_name", "category", "subcategory", "order_month",
                       F.col("_sales").alias("monthly_sales"), F.col("_qty").alias("monthly_qty"), "avg_price",
                       "total_category_sales", share.alias("product_sales_share_pct"))
@@ -303,16 +307,24 @@ def product_insights(fact: DataFrame, products: DataFrame,
 
 def product_price_metrics(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Per product and day: average price, promotion flag and point elasticity against the previous sales day."""
-    totals = _per_product_totals(fact, ["product_key", "order_date"], [F.avg("price").alias("avg_price")])
+    totals = _per_product_totals(fact, ["product_key", "order_date"], [
+        F.avg("price").alias("avg_price"), F.sum("price").alias("_price_sum"), F.count("price").alias("_price_n")])
     joined = _with_products(totals, products,
                             ["product_name", "category", "subcategory", "product_line", "product_cost"], how="inner")
     w = Window.partitionBy("product_key").orderBy(F.col("order_date").asc_nulls_first())
     out = (joined.withColumn("_prev_price", F.lag("avg_price").over(w))
-           .withColumn("_prev_qty", F.lag("_qty").over(w)))
+           .withColumn("_prev_qty", F.lag("_qty").over(w))
+           .withColumn("_prev_price_sum", F.lag("_price_sum").over(w))
+           .withColumn("_prev_price_n", F.lag("_price_n").over(w)))
     promo = F.when(F.col("avg_price") < F.col("_prev_price") * 0.95, 1).otherwise(0)
-    elasticity = _round(safe_divide(
-        safe_divide(F.col("_qty") - F.col("_prev_qty"), F.col("_prev_qty")),
-        safe_divide(F.col("avg_price") - F.col("_prev_price"), F.col("_prev_price"))), 2)
+    # With p = S/C and p' = S'/C': ((q - q')/q') / ((p - p')/p') = (q - q') * S' * C / (q' * (S*C' - S'*C)),
+    # a single division of exact integers.
+    price_change = F.col("_price_sum") * F.col("_prev_price_n") - F.col("_prev_price_sum") * F.col("_price_n")
+    numerator = ((F.col("_qty") - F.col("_prev_qty")).cast("decimal(38,0)") * F.col("_prev_price_sum")
+                 * F.col("_price_n"))
+    denominator = F.col("_prev_qty").cast("decimal(38,0)") * price_change
+    valid = (F.col("_prev_qty") != 0) & (F.col("_prev_price_sum") != 0)
+    elasticity = _round(F.when(valid, safe_divide(numerator, denominator)), 2)
     return out.select(
         "order_date", "product_key", "product_name", "category", "subcategory", "product_line",
         F.col("_sales").alias("total_sales"), F.col("_qty").alias("total_quantity"), "avg_price",
@@ -378,9 +390,12 @@ def product_sales_metrics(fact: DataFrame, products: DataFrame) -> DataFrame:
                                  [F.avg("price").alias("avg_price"), _orders().alias("orders_count")])
     joined = _with_products(totals, products, ["product_name", "category", "subcategory"])
     w = Window.partitionBy("product_key").orderBy(F.col("order_date").asc_nulls_first()).rowsBetween(-6, 0)
-    out = joined.withColumn("rolling_7d_qty", F.avg("_qty").over(w))
+    out = (joined.withColumn("rolling_7d_qty", F.avg("_qty").over(w))
+           .withColumn("_window_sum", F.sum("_qty").over(w)).withColumn("_window_n", F.count("_qty").over(w)))
     stockout = F.when((F.col("_qty") == 0) & (F.col("rolling_7d_qty") > 0), 1).otherwise(0)
-    variance = _round(safe_divide(F.col("_qty") - F.col("rolling_7d_qty"), F.col("rolling_7d_qty")) * 100, 2)
+    # (q - s/n) / (s/n) * 100 = (q*n - s) * 100 / s, one division of exact integers.
+    variance = _round(safe_divide((F.col("_qty") * F.col("_window_n") - F.col("_window_sum")) * 100,
+                                  F.col("_window_sum")), 2)
     return out.select(
         "product_key", "product_name", "category", "subcategory", "order_date",
         F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"),
