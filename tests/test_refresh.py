@@ -34,7 +34,7 @@ def test_incremental_refresh_matches_a_full_rebuild(spark, data_root, scratch):
     state = refresh.committed_state(spark, target)
     assert state.run_id == first_run + 1
 
-    full = build_warehouse(feeds, materialize=False)
+    full = build_warehouse(feeds, store=False)
     for name, df in full.tables().items():
         stored = refresh.read_table(spark, target, name)
         if name in ("dim_customers", "dim_products", "fact_sales"):

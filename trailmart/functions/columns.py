@@ -17,15 +17,24 @@ def parse_yyyymmdd(value: Column) -> Column:
     """Integer-coded ``yyyyMMdd`` to a date.
 
     NULL for NULL, 0, any value whose decimal text is not eight characters
-    long, and any impossible calendar day such as 20230230.
+    long, and any impossible calendar day such as 20230230. Integer
+    arithmetic only, so no text is formatted or parsed per row: an eight
+    character value is a positive eight-digit number (a negative one has at
+    most seven digits), and the day must exist in its month.
     """
-    text = value.cast("string")
-    return F.when(F.length(text) == 8, F.try_to_date(text, "yyyyMMdd"))
+    v = value.cast("long")
+    year = F.floor(v / 10000).cast("int")
+    month = (F.floor(v / 100) % 100).cast("int")
+    day = (v % 100).cast("int")
+    first = F.make_date(year, month, F.lit(1))
+    plausible = (v >= 10_000_000) & (v <= 99_999_999) & month.between(1, 12) & (day >= 1)
+    return F.when(plausible, F.when(day <= F.dayofmonth(F.last_day(first)), F.date_add(first, day - 1)))
 
 
 def arrival_day(file_path: Column) -> Column:
-    """The ``yyyy-mm-dd`` arrival folder of a landed file, as a date."""
-    return F.to_date(F.regexp_extract(file_path, r"/(\d{4}-\d{2}-\d{2})/", 1), "yyyy-MM-dd")
+    """The ``yyyy-mm-dd`` arrival folder (the file's parent folder) of a landed file, as a date."""
+    folder = F.substring_index(F.substring_index(file_path, "/", -2), "/", 1)
+    return folder.try_cast("date")
 
 
 def decode(code: Column, mapping: Mapping[str, str], default: str) -> Column:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from trailmart import settings
+from trailmart.session import materialize
 from trailmart.plans import bronze, silver, star
 from trailmart.sources.feeds import (
     CATEGORIES,
@@ -38,29 +39,33 @@ class Warehouse:
         return {name: getattr(self, name) for name in self.__dataclass_fields__}
 
 
-def _pin(df: DataFrame, materialize: bool) -> DataFrame:
-    # A reliable checkpoint cuts the lineage so every report reads the stored
-    # table instead of re-running the cleaning and merge plans.
-    return df.checkpoint(eager=True) if materialize else df
+def _pin(df: DataFrame, name: str, store: bool) -> DataFrame:
+    # A stored table cuts the lineage, so every report reads it instead of
+    # re-running the cleaning and merge plans.
+    return materialize(df, name) if store else df
 
 
 def build_warehouse(feeds: RawFeeds, as_of: dt.date = settings.DEFAULT_AS_OF,
-                    run_ts: dt.datetime = settings.DEFAULT_RUN_TS, materialize: bool = True) -> Warehouse:
+                    run_ts: dt.datetime = settings.DEFAULT_RUN_TS, store: bool = True) -> Warehouse:
     """Replay every batch of the six feeds and build silver and the star schema.
 
-    With ``materialize`` the silver tables and the fact are checkpointed to the
-    session's checkpoint directory; the dimensions are always checkpointed by
-    their key assignment.
+    With ``store`` the silver tables and the fact are written as Parquet
+    tables in the session's shared folder; the dimensions are always stored
+    by their key assignment.
     """
-    s_customers = _pin(silver.silver_customers(bronze.accepted_feed_rows(feeds.customers), as_of), materialize)
-    s_products = _pin(silver.silver_products(bronze.accepted_feed_rows(feeds.products)), materialize)
-    s_sales = _pin(silver.silver_sales(bronze.accepted_feed_rows(feeds.sales)), materialize)
-    s_demo = _pin(silver.silver_demographics(bronze.accepted_feed_rows(feeds.demographics), run_ts), materialize)
-    s_loc = _pin(silver.silver_locations(bronze.accepted_feed_rows(feeds.locations), run_ts), materialize)
-    s_cat = _pin(silver.silver_categories(bronze.accepted_feed_rows(feeds.categories), run_ts), materialize)
+    s_customers = _pin(silver.silver_customers(bronze.accepted_feed_rows(feeds.customers), as_of),
+                       "silver_customers", store)
+    s_products = _pin(silver.silver_products(bronze.accepted_feed_rows(feeds.products)), "silver_products", store)
+    s_sales = _pin(silver.silver_sales(bronze.accepted_feed_rows(feeds.sales)), "silver_sales", store)
+    s_demo = _pin(silver.silver_demographics(bronze.accepted_feed_rows(feeds.demographics), run_ts),
+                  "silver_demographics", store)
+    s_loc = _pin(silver.silver_locations(bronze.accepted_feed_rows(feeds.locations), run_ts),
+                 "silver_locations", store)
+    s_cat = _pin(silver.silver_categories(bronze.accepted_feed_rows(feeds.categories), run_ts),
+                 "silver_categories", store)
     d_customers = star.dim_customers(s_customers, s_demo, s_loc)
     d_products = star.dim_products(s_products, s_cat)
-    fact = _pin(star.fact_sales(s_sales, d_products, d_customers), materialize)
+    fact = _pin(star.fact_sales(s_sales, d_products, d_customers), "fact_sales", store)
     return Warehouse(s_customers, s_products, s_sales, s_demo, s_loc, s_cat, d_customers, d_products, fact)
 
 
