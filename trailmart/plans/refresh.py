@@ -18,6 +18,7 @@ twice. With no new batch a run writes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,6 +116,31 @@ def _merge_silver(feed: Feed, previous: DataFrame | None, accepted: DataFrame, b
     return upsert(previous, batch.select(*columns), keys)
 
 
+def _merge_feed(spark: SparkSession, feed: Feed, raw: DataFrame, state: Committed | None, run_id: int,
+                warehouse_dir: str, as_of: dt.date, run_ts: dt.datetime) -> dict[str, tuple[str, dt.date]]:
+    """Merge one feed's new batches into its bronze and silver tables; the locations written, if any."""
+    bronze_name, silver_name = BRONZE_NAMES[feed.name], SILVER_NAMES[feed.name]
+    locations = state.locations if state else {}
+    last_day = state.last_days.get(bronze_name) if state else None
+    batched = with_batch_day(raw)
+    pending = batched if last_day is None else batched.where(F.col(BATCH_DAY) > F.lit(last_day))
+    newest = pending.agg(F.max(BATCH_DAY)).first()[0]
+    if newest is None:
+        return {}
+    previous_bronze = spark.read.parquet(locations[bronze_name]) if bronze_name in locations else None
+    previous_silver = spark.read.parquet(locations[silver_name]) if silver_name in locations else None
+    start = None if previous_bronze is None else previous_bronze.select(F.max(STAMP)).scalar()
+    accepted = accepted_rows(new_rows(pending, previous_bronze), start)
+    merged = keep_latest_batch(accepted, feed.keys).drop(BATCH_DAY)
+    bronze_path = f"{warehouse_dir}/{bronze_name}/run={run_id}"
+    upsert(previous_bronze, merged.select(*feed.schema.fieldNames()), feed.keys) \
+        .write.mode("overwrite").parquet(bronze_path)
+    bronze = spark.read.parquet(bronze_path)
+    silver_path = f"{warehouse_dir}/{silver_name}/run={run_id}"
+    _merge_silver(feed, previous_silver, accepted, bronze, as_of, run_ts).write.mode("overwrite").parquet(silver_path)
+    return {bronze_name: (bronze_path, newest), silver_name: (silver_path, newest)}
+
+
 def refresh_warehouse(spark: SparkSession, feeds: RawFeeds, warehouse_dir: str,
                       as_of: dt.date = settings.DEFAULT_AS_OF,
                       run_ts: dt.datetime = settings.DEFAULT_RUN_TS) -> DataFrame:
@@ -123,46 +149,36 @@ def refresh_warehouse(spark: SparkSession, feeds: RawFeeds, warehouse_dir: str,
     run_id = 1 if state is None else state.run_id + 1
     locations = dict(state.locations) if state else {}
     last_days = dict(state.last_days) if state else {}
+    by_name = {f.name: f for f in (CUSTOMERS, PRODUCTS, SALES, DEMOGRAPHICS, LOCATIONS, CATEGORIES)}
+
+    # Feeds are independent up to silver, so their merges run side by side.
+    raw_feeds = feeds.by_feed()
+    with ThreadPoolExecutor(max_workers=len(raw_feeds)) as pool:
+        written = list(pool.map(
+            lambda name: _merge_feed(spark, by_name[name], raw_feeds[name], state, run_id, warehouse_dir,
+                                     as_of, run_ts), raw_feeds))
     changed = False
-
-    def write(table: str, df: DataFrame, last_day: dt.date | None = None) -> DataFrame:
-        location = f"{warehouse_dir}/{table}/run={run_id}"
-        df.write.mode("overwrite").parquet(location)
-        locations[table] = location
-        if last_day is not None:
-            last_days[table] = last_day
-        return spark.read.parquet(location)
-
-    silver_tables: dict[str, DataFrame] = {}
-    for feed_name, raw in feeds.by_feed().items():
-        feed = {f.name: f for f in (CUSTOMERS, PRODUCTS, SALES, DEMOGRAPHICS, LOCATIONS, CATEGORIES)}[feed_name]
-        bronze_name, silver_name = BRONZE_NAMES[feed_name], SILVER_NAMES[feed_name]
-        batched = with_batch_day(raw)
-        last_day = last_days.get(bronze_name)
-        pending = batched if last_day is None else batched.where(F.col(BATCH_DAY) > F.lit(last_day))
-        newest = pending.agg(F.max(BATCH_DAY)).first()[0]
-        previous_bronze = spark.read.parquet(locations[bronze_name]) if bronze_name in locations else None
-        previous_silver = spark.read.parquet(locations[silver_name]) if silver_name in locations else None
-        if newest is None:
-            silver_tables[silver_name] = previous_silver
-            continue
-        changed = True
-        start = (None if previous_bronze is None
-                 else previous_bronze.select(F.max(STAMP)).scalar())
-        fresh = new_rows(pending, previous_bronze)
-        accepted = accepted_rows(fresh, start)
-        merged = keep_latest_batch(accepted, feed.keys).drop(BATCH_DAY)
-        bronze = write(bronze_name, upsert(previous_bronze, merged.select(*feed.schema.fieldNames()), feed.keys),
-                       newest)
-        silver_tables[silver_name] = write(
-            silver_name, _merge_silver(feed, previous_silver, accepted, bronze, as_of, run_ts), newest)
+    for tables in written:
+        for table, (location, newest) in tables.items():
+            locations[table], last_days[table] = location, newest
+            changed = True
 
     if changed:
-        customers = write("dim_customers", star.dim_customers(
-            silver_tables["silver_customers"], silver_tables["silver_demographics"],
-            silver_tables["silver_locations"]))
-        products = write("dim_products", star.dim_products(
-            silver_tables["silver_products"], silver_tables["silver_categories"]))
+        silver_tables = {name: spark.read.parquet(locations[name]) for name in SILVER_NAMES.values()}
+
+        def write(table: str, df: DataFrame) -> DataFrame:
+            location = f"{warehouse_dir}/{table}/run={run_id}"
+            df.write.mode("overwrite").parquet(location)
+            locations[table] = location
+            return spark.read.parquet(location)
+
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            customers_job = pool.submit(lambda: write("dim_customers", star.dim_customers(
+                silver_tables["silver_customers"], silver_tables["silver_demographics"],
+                silver_tables["silver_locations"])))
+            products_job = pool.submit(lambda: write("dim_products", star.dim_products(
+                silver_tables["silver_products"], silver_tables["silver_categories"])))
+            customers, products = customers_job.result(), products_job.result()
         write("fact_sales", star.fact_sales(silver_tables["silver_sales"], products, customers))
         commit = spark.createDataFrame(
             [(run_id, t, locations[t], last_days.get(t)) for t in TABLE_ORDER], COMMIT_SCHEMA)
@@ -176,5 +192,6 @@ def table_counts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     state = committed_state(spark, warehouse_dir)
     if state is None:
         return spark.createDataFrame([], "table_name string, rows long")
-    counts = [(t, spark.read.parquet(state.locations[t]).count()) for t in TABLE_ORDER]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(lambda t: (t, spark.read.parquet(state.locations[t]).count()), TABLE_ORDER))
     return spark.createDataFrame(counts, "table_name string, rows long")

@@ -48,8 +48,7 @@ def _on_time() -> Column:
 
 def _month(col: str = "order_date") -> Column:
     """Month start as a timestamp at 00:00 UTC, whatever the session time zone; NULL stays NULL."""
-    day = F.col(col)
-    return F.make_timestamp(F.year(day), F.month(day), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    return F.timestamp_seconds(F.unix_date(F.trunc(F.col(col), "month")).cast("long") * 86400)
 
 
 def _with_products(fact: DataFrame, products: DataFrame, attrs: list[str], how: str = "left") -> DataFrame:
