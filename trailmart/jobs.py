@@ -116,6 +116,11 @@ def history_products(spark: SparkSession, feed_dir: str) -> DataFrame:
     return history.history_products(accepted_feed_rows(read_feed(spark, feed_dir, feed_defs.PRODUCTS)))
 
 
+def customer_changes(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per customer version: which attributes changed from the previous version."""
+    return history.customer_changes(history_customers(spark, feed_dir, as_of))
+
+
 # --- star schema -------------------------------------------------------------
 
 def dim_customers(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -304,6 +309,11 @@ def customer_key_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame
     return reconcile.customer_key_reconciliation(wh.silver_customers, wh.silver_demographics, wh.silver_locations)
 
 
+def orphan_sales_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
+    wh = warehouse(spark, feed_dir)
+    return reconcile.orphan_sales_lines(wh.silver_sales, wh.dim_products, wh.dim_customers)
+
+
 def product_version_overlaps(spark: SparkSession, feed_dir: str) -> DataFrame:
     wh = warehouse(spark, feed_dir)
     return reconcile.product_version_overlaps(wh.dim_products, wh.silver_sales)

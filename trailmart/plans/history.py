@@ -62,3 +62,22 @@ def history_products(accepted: DataFrame) -> DataFrame:
                 .withColumn(VALID_FROM, F.col(STAMP)))
     one_per_stamp = first_per_key(captured, ["prd_id", VALID_FROM], [F.col("prd_end_dt").desc_nulls_first()])
     return chain_versions(one_per_stamp, ["prd_id"], silver.PRODUCT_COLUMNS)
+
+
+TRACKED_CUSTOMER_COLUMNS = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr",
+                            "cst_create_date"]
+
+
+def customer_changes(history: DataFrame) -> DataFrame:
+    """Per customer version after the first: which attributes differ from the previous version.
+
+    ``changed_columns`` lists them comma-separated in column order (empty
+    when a newer stamp re-sent the same values), so CRM edits can be audited.
+    """
+    w = Window.partitionBy("cst_id").orderBy(VALID_FROM)
+    flagged = history.select(
+        "cst_id", VALID_FROM, F.lag(VALID_FROM).over(w).alias("previous_valid_from"),
+        *[(~F.col(c).eqNullSafe(F.lag(c).over(w))).alias(c) for c in TRACKED_CUSTOMER_COLUMNS])
+    names = F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in TRACKED_CUSTOMER_COLUMNS]))
+    return flagged.where(F.col("previous_valid_from").isNotNull()).select(
+        "cst_id", "previous_valid_from", VALID_FROM, F.array_join(names, ",").alias("changed_columns"))

@@ -28,6 +28,7 @@ USES = {
     "check_not_null": ("customer_insights", "product_insights"),
     "check_suite": ("customer_insights", "product_insights"),
     "revenue_by_tier": ("customer_insights",),
+    "customer_changes": ("history_customers",),
 }
 TABLES = ("customer_information", "product_information", "sales_details", "customer_extras",
           "customer_location", "product_category", "landing_files")

@@ -11,12 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.operators.checks import (
-    check_accepted_values,
-    check_not_null,
-    check_relationships,
-    check_unique,
-)
+from trailmart.operators.checks import check_accepted_values, check_relationships, check_unique
 
 GENDERS = ("Female", "Male", "Unknown")
 

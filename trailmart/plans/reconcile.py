@@ -52,3 +52,26 @@ def product_version_overlaps(products: DataFrame, silver_sales: DataFrame) -> Da
         "sales_lines", F.coalesce(F.col("sales_lines"), F.lit(0).cast("long")))
     return joined.select("product_number", "current_versions", "product_ids", "sales_lines",
                          (F.col("sales_lines") * (F.col("current_versions") - 1)).alias("extra_fact_rows"))
+
+
+def orphan_sales_lines(silver_sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Cleaned sales lines whose product number or customer id matches no dimension row.
+
+    These lines reach the fact with a NULL key and drop out of every report
+    that inner-joins a dimension; data stewards use the list to fix the
+    source systems. ``missing`` is ``product``, ``customer`` or ``both``.
+    """
+    product_numbers = products.select(F.col("product_number").alias("sls_prd_key"),
+                                      F.lit(True).alias("_has_product")).distinct()
+    customer_ids = customers.select(F.col("customer_id").alias("sls_cust_id"),
+                                    F.lit(True).alias("_has_customer")).distinct()
+    lines = (silver_sales.join(product_numbers, "sls_prd_key", "left")
+             .join(customer_ids, "sls_cust_id", "left"))
+    no_product = F.col("_has_product").isNull()
+    no_customer = F.col("_has_customer").isNull()
+    missing = (F.when(no_product & no_customer, "both").when(no_product, "product")
+               .when(no_customer, "customer"))
+    return lines.where(no_product | no_customer).select(
+        F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product_number"),
+        F.col("sls_cust_id").alias("customer_id"), F.col("sls_order_dt").alias("order_date"),
+        F.col("sls_sales").alias("sales_amount"), missing.alias("missing"))
