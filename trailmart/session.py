@@ -7,6 +7,27 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Settings the jobs are designed around; pass them to the session builder (or spark-submit --conf).
+RECOMMENDED_SETTINGS = {
+    # Re-plan at runtime: size-checked broadcast of small join sides, coalesced shuffle partitions,
+    # and split skewed join partitions (the reseller customer, NULL fact keys).
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Month buckets and stamps are UTC.
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def build_session(app_name: str = "trailmart", **extra: str) -> SparkSession:
+    """A session with the recommended settings plus ``extra``, e.g.
+    ``build_session(**{"spark.checkpoint.dir": "hdfs:///warehouse/checkpoints"})``."""
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in {**RECOMMENDED_SETTINGS, **extra}.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``, reachable from every executor."""
     base = spark.sparkContext.getCheckpointDir()
