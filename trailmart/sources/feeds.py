@@ -69,9 +69,21 @@ FEEDS: dict[str, Feed] = {f.name: f for f in
                           (CUSTOMERS, PRODUCTS, SALES, DEMOGRAPHICS, LOCATIONS, CATEGORIES)}
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a skinny input at least one partition per core.
+
+    A table stored as a single Parquet row group is read by one task, and
+    with broadcast joins nothing downstream reshuffles it, so every later
+    step would run single-threaded. Large inputs already have many splits
+    and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_feed(spark: SparkSession, feed_dir: str, feed: Feed) -> DataFrame:
     """Read one raw feed table stored as ``<feed_dir>/<name>.parquet``, in its declared column order."""
-    df = spark.read.parquet(f"{feed_dir.rstrip('/')}/{feed.name}.parquet")
+    df = spread(spark.read.parquet(f"{feed_dir.rstrip('/')}/{feed.name}.parquet"))
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in feed.schema.fields])
 
 
