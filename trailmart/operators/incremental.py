@@ -73,15 +73,16 @@ def keep_latest_batch(rows: DataFrame, keys: Sequence[str], batch_col: str = BAT
     """Rows of the latest batch that holds each key; rows with a NULL key are all kept.
 
     This is the state a keyed merge reaches after applying the batches in
-    order. The latest batch per key comes from a partial (map-side) aggregate,
-    and a semi join keeps the matching rows, so a hot key is split by adaptive
-    skew-join handling instead of landing in one window partition.
+    order. The latest batch per key comes from a partial (map-side)
+    aggregate joined back to the rows, so a hot key is split by adaptive
+    skew-join handling instead of landing in one window partition. Rows with
+    a NULL key find no partner in the join and are kept.
     """
-    keyed = rows.where(_all_present(keys))
-    unkeyed = rows.where(~_all_present(keys))
-    latest = keyed.groupBy(*keys).agg(F.max(batch_col).alias(batch_col))
-    kept = keyed.join(latest, on=[*keys, batch_col], how="left_semi")
-    return kept.unionByName(unkeyed)
+    latest = (rows.where(_all_present(keys)).groupBy(*keys)
+              .agg(F.max(batch_col).alias("_latest_batch")))
+    joined = rows.join(latest, on=list(keys), how="left")
+    kept = joined.where(F.col("_latest_batch").isNull() | (F.col(batch_col) == F.col("_latest_batch")))
+    return kept.select(*rows.columns)
 
 
 def new_rows(source: DataFrame, target: DataFrame | None, stamp_col: str = STAMP) -> DataFrame:

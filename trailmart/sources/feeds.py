@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -69,16 +70,25 @@ FEEDS: dict[str, Feed] = {f.name: f for f in
                           (CUSTOMERS, PRODUCTS, SALES, DEMOGRAPHICS, LOCATIONS, CATEGORIES)}
 
 
+# Largest input spread once and kept in memory (spilling to disk) by ``spread``.
+SPREAD_MAX_ROWS = 20_000_000
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a skinny input at least one partition per core.
+    """Give a skinny input one partition per core, computed once.
 
     A table stored as a single Parquet row group is read by one task, and
     with broadcast joins nothing downstream reshuffles it, so every later
-    step would run single-threaded. Large inputs already have many splits
-    and pass through unchanged.
+    step would run single-threaded. Such an input, if it holds at most
+    ``SPREAD_MAX_ROWS`` rows, is round-robined over the cores and persisted,
+    so the several branches of a merge read one spread copy. Inputs with at
+    least one split per core, the normal case for large tables, pass
+    through unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores or df.count() > SPREAD_MAX_ROWS:
+        return df
+    return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def read_feed(spark: SparkSession, feed_dir: str, feed: Feed) -> DataFrame:
