@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from trailmart.operators.history import snapshot_merge
 from trailmart.operators.keys import dense_keys
 from trailmart.operators.incremental import BATCH_DAY
+from trailmart.operators.dedup import first_per_key
 from trailmart.plans import history
 
 UTC = dt.timezone.utc
@@ -83,3 +84,23 @@ def test_product_history_captures_end_dates_as_of_each_batch(spark):
     out = {r.prd_id: r for r in history.history_products(rows).collect()}
     assert out[1].prd_end_dt is None and out[1].valid_to is None   # the sibling arrives later, no new version
     assert out[2].prd_end_dt is None
+
+
+def test_product_history_equals_a_day_by_day_snapshot_replay(spark, data_root):
+    from trailmart.operators.history import snapshot_merge
+    from trailmart.plans import bronze, silver
+    from trailmart.sources.feeds import PRODUCTS, read_feed
+
+    accepted = bronze.accepted_feed_rows(read_feed(spark, f"{data_root}/sf0.001", PRODUCTS)).checkpoint()
+    days = sorted(r[0] for r in accepted.select(BATCH_DAY).distinct().collect())
+    hist = None
+    for day in days:
+        # Silver as it stood right after this day's batch; identical repeats collapse to one version.
+        state = silver.silver_products(accepted.where(F.col(BATCH_DAY) <= F.lit(day)))
+        state = first_per_key(state.where("prd_id IS NOT NULL"), ["prd_id", "ingestion_timestamp"],
+                              [F.col("prd_end_dt").desc_nulls_first()])
+        hist = snapshot_merge(hist, state, ["prd_id"]).checkpoint()
+    closed = history.history_products(accepted)
+    columns = [c for c in closed.columns]
+    assert sorted(map(tuple, hist.select(*columns).collect()), key=repr) == \
+        sorted(map(tuple, closed.collect()), key=repr)
