@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,9 +60,13 @@ def publish_reports(spark: SparkSession, warehouse_dir: str,
     tables = report_tables(read_table(spark, warehouse_dir, "fact_sales"),
                            read_table(spark, warehouse_dir, "dim_customers"),
                            read_table(spark, warehouse_dir, "dim_products"), as_of)
-    published = []
-    for name, df in tables.items():
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int, str]:
+        name, df = item
         location = f"{warehouse_dir}/reports/{name}/run={state.run_id}"
         df.write.mode("overwrite").parquet(location)
-        published.append((name, spark.read.parquet(location).count(), location))
+        return name, spark.read.parquet(location).count(), location
+
+    # Reports only read the stored star schema, so their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        published = list(pool.map(write, tables.items()))
     return spark.createDataFrame(published, "report_name string, rows long, location string")
