@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions import arrival_day
+from trailmart.operators.skew import HOT_KEY_ROWS, attach_per_key
 
 BATCH_DAY = "_batch_day"
 STAMP = "ingestion_timestamp"
@@ -69,19 +70,17 @@ def _all_present(keys: Sequence[str]) -> Column:
     return cond
 
 
-def keep_latest_batch(rows: DataFrame, keys: Sequence[str], batch_col: str = BATCH_DAY) -> DataFrame:
+def keep_latest_batch(rows: DataFrame, keys: Sequence[str], batch_col: str = BATCH_DAY,
+                      hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Rows of the latest batch that holds each key; rows with a NULL key are all kept.
 
     This is the state a keyed merge reaches after applying the batches in
-    order. The latest batch per key comes from a partial (map-side)
-    aggregate joined back to the rows, so a hot key is split by adaptive
-    skew-join handling instead of landing in one window partition. Rows with
-    a NULL key find no partner in the join and are kept.
+    order. Each key's latest batch comes from a partial (map-side) aggregate
+    joined back to the rows with ``attach_per_key``, so a key holding a large
+    share of the rows never passes through one task.
     """
-    latest = (rows.where(_all_present(keys)).groupBy(*keys)
-              .agg(F.max(batch_col).alias("_latest_batch")))
-    joined = rows.join(latest, on=list(keys), how="left")
-    kept = joined.where(F.col("_latest_batch").isNull() | (F.col(batch_col) == F.col("_latest_batch")))
+    attached = attach_per_key(rows, keys, [F.max(batch_col).alias("_latest_batch")], hot_key_rows)
+    kept = attached.where(F.col("_latest_batch").isNull() | (F.col(batch_col) == F.col("_latest_batch")))
     return kept.select(*rows.columns)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from trailmart import settings
 from trailmart.functions import months_between_rounded, safe_divide
+from trailmart.operators.skew import attach_per_key
 
 PRODUCT_ATTRS = ["product_name", "category", "subcategory", "product_line", "maintenance",
                  "product_cost", "start_date"]
@@ -157,15 +158,16 @@ def discount_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def fraud_signals(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Every sales line scored against its customer's average line and the account's age."""
-    baseline = (fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
+    # The reseller holds a large share of all lines, so the per-customer
+    # baseline is attached with the hot-key-safe join.
+    baseline = attach_per_key(fact, ["customer_key"], [
         F.avg("sales_amount").alias("avg_sales_per_order"),
         F.avg("quantity").alias("avg_qty_per_order"),
         F.sum("sales_amount").alias("_amount_sum"), F.count("sales_amount").alias("_amount_n"),
         F.sum("quantity").alias("_qty_sum"), F.count("quantity").alias("_qty_n"),
         _orders().alias("total_orders"),
-        F.min("order_date").alias("_first_order")))
-    lines = (fact.join(baseline, "customer_key", "left")
-             .join(customers.select("customer_key", "country"), "customer_key", "left"))
+        F.min("order_date").alias("_first_order")])
+    lines = baseline.join(customers.select("customer_key", "country"), "customer_key", "left")
     # |x - s/n| / (s/n) = |x*n - s| / s: one division of exact integers, so ties round exactly.
     amount_dev = safe_divide(F.abs(F.col("sales_amount") * F.col("_amount_n") - F.col("_amount_sum")),
                              F.col("_amount_sum"))
