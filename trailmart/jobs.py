@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from trailmart import settings
 from trailmart.operators.incremental import BATCH_DAY, late_rows, with_batch_day
 from trailmart.plans import approx, dashboards, history, landing, publish, quality, reconcile, refresh, reports, star
-from trailmart.plans.bronze import accepted_feed_rows
-from trailmart.plans.warehouse import Warehouse, bronze_tables, build_warehouse
+from trailmart.plans.bronze import accepted_feed_rows, bronze_table
+from trailmart.plans.warehouse import Warehouse, build_warehouse
 from trailmart.sources import feeds as feed_defs
 from trailmart.sources.feeds import read_feed, read_raw_feeds
 
@@ -40,32 +40,32 @@ def warehouse(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF,
 
 # --- bronze ------------------------------------------------------------------
 
-def _bronze(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
-    return bronze_tables(read_raw_feeds(spark, feed_dir))[name]
+def _bronze(spark: SparkSession, feed_dir: str, feed: feed_defs.Feed) -> DataFrame:
+    return bronze_table(read_feed(spark, feed_dir, feed), feed)
 
 
 def bronze_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return _bronze(spark, feed_dir, "bronze_customers")
+    return _bronze(spark, feed_dir, feed_defs.CUSTOMERS)
 
 
 def bronze_products(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return _bronze(spark, feed_dir, "bronze_products")
+    return _bronze(spark, feed_dir, feed_defs.PRODUCTS)
 
 
 def bronze_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return _bronze(spark, feed_dir, "bronze_sales")
+    return _bronze(spark, feed_dir, feed_defs.SALES)
 
 
 def bronze_demographics(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return _bronze(spark, feed_dir, "bronze_demographics")
+    return _bronze(spark, feed_dir, feed_defs.DEMOGRAPHICS)
 
 
 def bronze_locations(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return _bronze(spark, feed_dir, "bronze_locations")
+    return _bronze(spark, feed_dir, feed_defs.LOCATIONS)
 
 
 def bronze_categories(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return _bronze(spark, feed_dir, "bronze_categories")
+    return _bronze(spark, feed_dir, feed_defs.CATEGORIES)
 
 
 def late_rows_report(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -31,7 +31,6 @@ from trailmart.operators.incremental import (
     STAMP,
     accepted_rows,
     keep_latest_batch,
-    new_rows,
     upsert,
     with_batch_day,
 )
@@ -59,16 +58,18 @@ SILVER_NAMES = {
 }
 GOLD_NAMES = ["dim_customers", "dim_products", "fact_sales"]
 TABLE_ORDER = [*BRONZE_NAMES.values(), *SILVER_NAMES.values(), *GOLD_NAMES]
-COMMIT_SCHEMA = "run_id long, table_name string, location string, last_batch_day date"
+COMMIT_SCHEMA = "run_id long, table_name string, location string, last_batch_day date, watermark timestamp"
 
 
 @dataclass(frozen=True)
 class Committed:
-    """The last committed refresh: its run number and each table's location and last loaded batch."""
+    """The last committed refresh: its run number and each table's location, last loaded batch and
+    largest accepted stamp (bronze tables only)."""
 
     run_id: int
     locations: dict[str, str]
     last_days: dict[str, dt.date | None]
+    watermarks: dict[str, dt.datetime | None]
 
 
 def committed_state(spark: SparkSession, warehouse_dir: str) -> Committed | None:
@@ -83,7 +84,8 @@ def committed_state(spark: SparkSession, warehouse_dir: str) -> Committed | None
     # The log holds one row per table and run: a few rows per day of refreshes.
     rows = log.where(F.col("run_id") == latest).collect()
     return Committed(int(latest), {r.table_name: r.location for r in rows},
-                     {r.table_name: r.last_batch_day for r in rows})
+                     {r.table_name: r.last_batch_day for r in rows},
+                     {r.table_name: r.watermark for r in rows})
 
 
 def read_table(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
@@ -117,11 +119,18 @@ def _merge_silver(feed: Feed, previous: DataFrame | None, accepted: DataFrame, b
 
 
 def _merge_feed(spark: SparkSession, feed: Feed, raw: DataFrame, state: Committed | None, run_id: int,
-                warehouse_dir: str, as_of: dt.date, run_ts: dt.datetime) -> dict[str, tuple[str, dt.date]]:
-    """Merge one feed's new batches into its bronze and silver tables; the locations written, if any."""
+                warehouse_dir: str, as_of: dt.date, run_ts: dt.datetime
+                ) -> dict[str, tuple[str, dt.date, dt.datetime | None]]:
+    """Merge one feed's new batches into its bronze and silver tables; the tables written, if any.
+
+    Only the new batches are read to decide what loads: the bronze table's
+    largest accepted stamp is kept in the commit log, so no run scans the
+    stored table for it.
+    """
     bronze_name, silver_name = BRONZE_NAMES[feed.name], SILVER_NAMES[feed.name]
     locations = state.locations if state else {}
     last_day = state.last_days.get(bronze_name) if state else None
+    watermark = state.watermarks.get(bronze_name) if state else None
     batched = with_batch_day(raw)
     pending = batched if last_day is None else batched.where(F.col(BATCH_DAY) > F.lit(last_day))
     newest = pending.agg(F.max(BATCH_DAY)).first()[0]
@@ -129,8 +138,9 @@ def _merge_feed(spark: SparkSession, feed: Feed, raw: DataFrame, state: Committe
         return {}
     previous_bronze = spark.read.parquet(locations[bronze_name]) if bronze_name in locations else None
     previous_silver = spark.read.parquet(locations[silver_name]) if silver_name in locations else None
-    start = None if previous_bronze is None else previous_bronze.select(F.max(STAMP)).scalar()
-    accepted = accepted_rows(new_rows(pending, previous_bronze), start)
+    start = None if watermark is None else F.lit(watermark).cast("timestamp")
+    fresh = pending if start is None else pending.where(F.col(STAMP) > start)
+    accepted = accepted_rows(fresh, start)
     merged = keep_latest_batch(accepted, feed.keys).drop(BATCH_DAY)
     bronze_path = f"{warehouse_dir}/{bronze_name}/run={run_id}"
     upsert(previous_bronze, merged.select(*feed.schema.fieldNames()), feed.keys) \
@@ -138,7 +148,9 @@ def _merge_feed(spark: SparkSession, feed: Feed, raw: DataFrame, state: Committe
     bronze = spark.read.parquet(bronze_path)
     silver_path = f"{warehouse_dir}/{silver_name}/run={run_id}"
     _merge_silver(feed, previous_silver, accepted, bronze, as_of, run_ts).write.mode("overwrite").parquet(silver_path)
-    return {bronze_name: (bronze_path, newest), silver_name: (silver_path, newest)}
+    accepted_max = accepted.agg(F.max(STAMP)).first()[0]
+    new_watermark = max((w for w in (watermark, accepted_max) if w is not None), default=None)
+    return {bronze_name: (bronze_path, newest, new_watermark), silver_name: (silver_path, newest, None)}
 
 
 def refresh_warehouse(spark: SparkSession, feeds: RawFeeds, warehouse_dir: str,
@@ -149,6 +161,7 @@ def refresh_warehouse(spark: SparkSession, feeds: RawFeeds, warehouse_dir: str,
     run_id = 1 if state is None else state.run_id + 1
     locations = dict(state.locations) if state else {}
     last_days = dict(state.last_days) if state else {}
+    watermarks = dict(state.watermarks) if state else {}
     by_name = {f.name: f for f in (CUSTOMERS, PRODUCTS, SALES, DEMOGRAPHICS, LOCATIONS, CATEGORIES)}
 
     # Feeds are independent up to silver, so their merges run side by side.
@@ -159,8 +172,8 @@ def refresh_warehouse(spark: SparkSession, feeds: RawFeeds, warehouse_dir: str,
                                      as_of, run_ts), raw_feeds))
     changed = False
     for tables in written:
-        for table, (location, newest) in tables.items():
-            locations[table], last_days[table] = location, newest
+        for table, (location, newest, watermark) in tables.items():
+            locations[table], last_days[table], watermarks[table] = location, newest, watermark
             changed = True
 
     if changed:
@@ -181,7 +194,7 @@ def refresh_warehouse(spark: SparkSession, feeds: RawFeeds, warehouse_dir: str,
             customers, products = customers_job.result(), products_job.result()
         write("fact_sales", star.fact_sales(silver_tables["silver_sales"], products, customers))
         commit = spark.createDataFrame(
-            [(run_id, t, locations[t], last_days.get(t)) for t in TABLE_ORDER], COMMIT_SCHEMA)
+            [(run_id, t, locations[t], last_days.get(t), watermarks.get(t)) for t in TABLE_ORDER], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{warehouse_dir}/_commits")
 
     return table_counts(spark, warehouse_dir)
