@@ -11,9 +11,10 @@ VALID_FROM, VALID_TO, VERSION_ID = "valid_from", "valid_to", "version_id"
 
 
 def version_id(keys: Sequence[str], start_col: str = VALID_FROM):
-    """A stable id for one version: a hash of its key and start stamp."""
+    """A stable id for one version: a hash of its key and start stamp (microseconds since the epoch,
+    so the id does not depend on the session time zone)."""
     return F.sha2(F.concat_ws("|", *[F.col(k).cast("string") for k in keys],
-                              F.date_format(start_col, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")), 256)
+                              F.unix_micros(F.col(start_col)).cast("string")), 256)
 
 
 def chain_versions(versions: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

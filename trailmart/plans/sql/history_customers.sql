@@ -1,6 +1,6 @@
 -- Reference SQL: one customer version per batch holding the id, valid until the id's next batch.
 SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date, ingestion_timestamp,
-  sha256(cst_id::VARCHAR || '|' || strftime(ingestion_timestamp AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f')) AS version_id,
+  sha256(cst_id::VARCHAR || '|' || epoch_us(ingestion_timestamp)::VARCHAR) AS version_id,
   ingestion_timestamp AS valid_from,
   lead(ingestion_timestamp) OVER (PARTITION BY cst_id ORDER BY ingestion_timestamp) AS valid_to
 FROM (SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname,
