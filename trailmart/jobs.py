@@ -1,8 +1,10 @@
 """Job entry points: each takes a Spark session and the folder holding the raw feed tables.
 
-The star schema is built once per session, feed folder and parameter set and
-checkpointed, so every report of a session reads the same stored silver and
-gold tables instead of re-running the cleaning and merge plans.
+The star schema is built once per Spark application, feed folder and
+parameter set, and stored as Parquet tables under ``spark.checkpoint.dir``,
+so every report of a session reads the same stored silver and gold tables
+instead of re-running the cleaning and merge plans. Rebuild with a new
+application when the feeds change.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from trailmart.plans import approx, dashboards, history, landing, publish, quali
 from trailmart.plans.bronze import accepted_feed_rows, bronze_table
 from trailmart.plans.warehouse import Warehouse, build_warehouse
 from trailmart.sources import feeds as feed_defs
+from trailmart.session import shared_dir
 from trailmart.sources.feeds import read_feed, read_raw_feeds
 
 AS_OF = settings.DEFAULT_AS_OF
@@ -369,12 +372,9 @@ def landing_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
 # --- scheduled refresh -------------------------------------------------------
 
 def _job_dir(spark: SparkSession, name: str, feed_dir: str) -> str:
-    """A folder for a job's stored tables under the session's checkpoint directory."""
-    base = spark.sparkContext.getCheckpointDir()
-    if base is None:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for the warehouse tables")
+    """A folder for a job's stored tables under the application's shared folder."""
     digest = hashlib.sha1(os.path.normpath(feed_dir).encode()).hexdigest()[:12]
-    return f"{base.rstrip('/')}/{name}-{digest}"
+    return f"{shared_dir(spark)}/{name}-{digest}"
 
 
 def refresh_warehouse(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF,
