@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from trailmart.session import materialize
+
 LINEAGE_FIELDS = [
     T.StructField("ingestion_timestamp", T.TimestampType()),
     T.StructField("file_path", T.StringType()),
@@ -70,7 +71,7 @@ FEEDS: dict[str, Feed] = {f.name: f for f in
                           (CUSTOMERS, PRODUCTS, SALES, DEMOGRAPHICS, LOCATIONS, CATEGORIES)}
 
 
-# Largest input spread once and kept in memory (spilling to disk) by ``spread``.
+# Largest input that ``spread`` copies.
 SPREAD_MAX_ROWS = 20_000_000
 
 
@@ -80,15 +81,16 @@ def spread(df: DataFrame) -> DataFrame:
     A table stored as a single Parquet row group is read by one task, and
     with broadcast joins nothing downstream reshuffles it, so every later
     step would run single-threaded. Such an input, if it holds at most
-    ``SPREAD_MAX_ROWS`` rows, is round-robined over the cores and persisted,
-    so the several branches of a merge read one spread copy. Inputs with at
-    least one split per core, the normal case for large tables, pass
-    through unchanged.
+    ``SPREAD_MAX_ROWS`` rows, is round-robined over the cores and written
+    once to a fresh folder in the shared directory, so the several branches
+    of a merge read one spread copy and a later read of the same path never
+    sees stale data. Inputs with at least one split per core, the normal
+    case for large tables, pass through unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores or df.count() > SPREAD_MAX_ROWS:
         return df
-    return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+    return materialize(df.repartition(cores), "spread")
 
 
 def read_feed(spark: SparkSession, feed_dir: str, feed: Feed) -> DataFrame:
