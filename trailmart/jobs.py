@@ -44,7 +44,7 @@ def warehouse(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF,
 # --- bronze ------------------------------------------------------------------
 
 def _bronze(spark: SparkSession, feed_dir: str, feed: feed_defs.Feed) -> DataFrame:
-    return bronze_table(read_feed(spark, feed_dir, feed), feed)
+    return bronze_table(read_feed(spark, feed_dir, feed, spread_small=True), feed)
 
 
 def bronze_customers(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -93,9 +93,14 @@ def spread(df: DataFrame) -> DataFrame:
     return materialize(df.repartition(cores), "spread")
 
 
-def read_feed(spark: SparkSession, feed_dir: str, feed: Feed) -> DataFrame:
-    """Read one raw feed table stored as ``<feed_dir>/<name>.parquet``, in its declared column order."""
-    df = spread(spark.read.parquet(f"{feed_dir.rstrip('/')}/{feed.name}.parquet"))
+def read_feed(spark: SparkSession, feed_dir: str, feed: Feed, spread_small: bool = False) -> DataFrame:
+    """Read one raw feed table stored as ``<feed_dir>/<name>.parquet``, in its declared column order.
+
+    ``spread_small`` spreads a skinny input over the cores first; it pays off
+    for plans that read the feed several times, such as the merges.
+    """
+    df = spark.read.parquet(f"{feed_dir.rstrip('/')}/{feed.name}.parquet")
+    df = spread(df) if spread_small else df
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in feed.schema.fields])
 
 
@@ -118,13 +123,13 @@ class RawFeeds:
         }
 
 
-def read_raw_feeds(spark: SparkSession, feed_dir: str) -> RawFeeds:
-    """Read all six raw feeds from a folder of Parquet tables."""
+def read_raw_feeds(spark: SparkSession, feed_dir: str, spread_small: bool = True) -> RawFeeds:
+    """Read all six raw feeds from a folder of Parquet tables, spread for the merges by default."""
     return RawFeeds(
-        customers=read_feed(spark, feed_dir, CUSTOMERS),
-        products=read_feed(spark, feed_dir, PRODUCTS),
-        sales=read_feed(spark, feed_dir, SALES),
-        demographics=read_feed(spark, feed_dir, DEMOGRAPHICS),
-        locations=read_feed(spark, feed_dir, LOCATIONS),
-        categories=read_feed(spark, feed_dir, CATEGORIES),
+        customers=read_feed(spark, feed_dir, CUSTOMERS, spread_small),
+        products=read_feed(spark, feed_dir, PRODUCTS, spread_small),
+        sales=read_feed(spark, feed_dir, SALES, spread_small),
+        demographics=read_feed(spark, feed_dir, DEMOGRAPHICS, spread_small),
+        locations=read_feed(spark, feed_dir, LOCATIONS, spread_small),
+        categories=read_feed(spark, feed_dir, CATEGORIES, spread_small),
     )
