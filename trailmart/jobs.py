@@ -385,7 +385,7 @@ def refresh_warehouse(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF
 
 
 def publish_reports(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Refresh, then materialize every report and dashboard table; rows per published table."""
+    """Refresh, then materialize every report, dashboard table and the check results; rows per table."""
     target = _job_dir(spark, "warehouse", feed_dir)
     refresh.refresh_warehouse(spark, read_raw_feeds(spark, feed_dir), target, as_of)
     return publish.publish_reports(spark, target, as_of)

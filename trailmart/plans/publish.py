@@ -1,4 +1,4 @@
-"""Publish every report and dashboard table of the last committed refresh for readers."""
+"""Publish every report, dashboard table and check result of the last committed refresh for readers."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmart import settings
-from trailmart.plans import dashboards, reports
-from trailmart.plans.refresh import committed_state, read_table
+from trailmart.plans import dashboards, quality, reports
+from trailmart.plans.refresh import SILVER_NAMES, committed_state, read_table
 
 
 def report_tables(fact: DataFrame, customers: DataFrame, products: DataFrame,
@@ -49,7 +49,9 @@ def report_tables(fact: DataFrame, customers: DataFrame, products: DataFrame,
 
 def publish_reports(spark: SparkSession, warehouse_dir: str,
                     as_of: dt.date = settings.DEFAULT_AS_OF) -> DataFrame:
-    """Write every report of the committed refresh to ``reports/<name>/run=<n>``; rows per report.
+    """Write every report and the check results of the committed refresh to ``reports/<name>/run=<n>``.
+
+    Returns the rows written per table.
 
     Reports of one run go to their own folders, so republishing the same run
     overwrites them and readers of earlier runs are undisturbed.
@@ -57,9 +59,14 @@ def publish_reports(spark: SparkSession, warehouse_dir: str,
     state = committed_state(spark, warehouse_dir)
     if state is None:
         return spark.createDataFrame([], "report_name string, rows long, location string")
-    tables = report_tables(read_table(spark, warehouse_dir, "fact_sales"),
-                           read_table(spark, warehouse_dir, "dim_customers"),
-                           read_table(spark, warehouse_dir, "dim_products"), as_of)
+    stored = {name: read_table(spark, warehouse_dir, name)
+              for name in [*SILVER_NAMES.values(), "dim_customers", "dim_products", "fact_sales"]}
+    tables = report_tables(stored["fact_sales"], stored["dim_customers"], stored["dim_products"], as_of)
+    # The declared checks are published beside the reports; a failing check only shows as 'warn'.
+    tables["check_suite"] = quality.check_suite(
+        {**stored, "customer_insights": tables["customer_insights"],
+         "product_insights": tables["product_insights"]})
+
     def write(item: tuple[str, DataFrame]) -> tuple[str, int, str]:
         name, df = item
         location = f"{warehouse_dir}/reports/{name}/run={state.run_id}"
