@@ -46,3 +46,30 @@ def test_incremental_refresh_matches_a_full_rebuild(spark, data_root, scratch):
     again = {r.table_name: r.rows for r in refresh.refresh_warehouse(spark, feeds, target).collect()}
     assert again == counts and refresh.committed_state(spark, target).run_id == state.run_id
     assert os.path.isdir(f"{target}/_commits")
+
+
+def test_daily_refresh_reads_only_new_days_of_stored_raw_tables(spark, data_root, scratch):
+    from trailmart.sources.feeds import FEEDS, read_feed
+    from trailmart.streaming.feed_files import ARRIVAL_DAY
+
+    raw_root = f"{scratch}/raw"
+
+    def land(upto_day, after_day=None):
+        # Stores raw rows the way the feed-file loader does: one table per feed, partitioned by arrival day.
+        for feed in FEEDS.values():
+            df = read_feed(spark, f"{data_root}/sf0.001", feed).withColumn(ARRIVAL_DAY, arrival_day(F.col("file_path")))
+            df = df.where(F.col(ARRIVAL_DAY) <= F.lit(upto_day))
+            if after_day is not None:
+                df = df.where(F.col(ARRIVAL_DAY) > F.lit(after_day))
+            df.write.mode("append").partitionBy(ARRIVAL_DAY).parquet(f"{raw_root}/{feed.name}")
+
+    target = f"{scratch}/warehouse"
+    land(CUT)
+    refresh.refresh_from_raw_tables(spark, raw_root, target)
+    land(dt.date(2025, 12, 31), after_day=CUT)
+    counts = {r.table_name: r.rows for r in refresh.refresh_from_raw_tables(spark, raw_root, target).collect()}
+    full = build_warehouse(read_raw_feeds(spark, f"{data_root}/sf0.001"), store=False)
+    for name in ("silver_sales", "silver_customers", "fact_sales", "dim_products"):
+        stored = refresh.read_table(spark, target, name)
+        assert bag(stored.select(*full.tables()[name].columns)) == bag(full.tables()[name]), name
+        assert counts[name] == full.tables()[name].count()

@@ -200,6 +200,28 @@ def refresh_warehouse(spark: SparkSession, feeds: RawFeeds, warehouse_dir: str,
     return table_counts(spark, warehouse_dir)
 
 
+def refresh_from_raw_tables(spark: SparkSession, raw_root: str, warehouse_dir: str,
+                            as_of: dt.date = settings.DEFAULT_AS_OF,
+                            run_ts: dt.datetime = settings.DEFAULT_RUN_TS) -> DataFrame:
+    """The daily refresh over raw tables stored by the feed-file loader (partitioned by arrival day).
+
+    Each feed is read only from the days after the last batch the warehouse
+    committed for it, so the run reads new folders instead of the whole raw
+    history.
+    """
+    from trailmart.streaming.feed_files import read_raw_feed
+
+    state = committed_state(spark, warehouse_dir)
+
+    def new_days(feed: Feed) -> DataFrame:
+        since = state.last_days.get(BRONZE_NAMES[feed.name]) if state else None
+        return read_raw_feed(spark, raw_root, feed, since)
+
+    feeds = RawFeeds(new_days(CUSTOMERS), new_days(PRODUCTS), new_days(SALES), new_days(DEMOGRAPHICS),
+                     new_days(LOCATIONS), new_days(CATEGORIES))
+    return refresh_warehouse(spark, feeds, warehouse_dir, as_of, run_ts)
+
+
 def table_counts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Rows of every committed warehouse table."""
     state = committed_state(spark, warehouse_dir)
