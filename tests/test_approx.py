@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trailmart import jobs
+from trailmart.plans import approx
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -28,6 +29,17 @@ def test_distinct_estimates_within_five_percent(spark, data_root, folder):
         assert r.revenue == e.revenue
 
 
+def test_small_groups_are_counted_within_five_percent(spark):
+    # Collisions show in small groups first: 5,000 products with 5 to 30 customers each.
+    lines = spark.range(5000).select(F.col("id").alias("product_key"), F.explode(F.sequence(F.lit(1), 5 + F.col("id") % 26))
+                                     .alias("n")).select(
+        "product_key", F.xxhash64("product_key", "n").alias("customer_key"),
+        F.sha1(F.concat_ws("-", "product_key", "n").cast("binary")).alias("order_number"), F.lit(1).alias("sales_amount"))
+    for r in approx.product_reach_approx(lines).collect():
+        exact = 5 + r.product_key % 26
+        assert abs(r.customers_est - exact) <= 0.05 * exact and abs(r.orders_est - exact) <= 0.05 * exact
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_lead_time_quantiles_within_one_percent_of_rank(spark, data_root, folder):
     feed_dir = f"{data_root}/{folder}"

@@ -1,8 +1,10 @@
 """The scheduled refresh: incremental runs equal a one-shot build, reruns change nothing, stops are harmless."""
 
+import dataclasses
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from trailmart.functions import arrival_day
@@ -48,7 +50,34 @@ def test_incremental_refresh_matches_a_full_rebuild(spark, data_root, scratch):
     assert os.path.isdir(f"{target}/_commits")
 
 
-def test_daily_refresh_reads_only_new_days_of_stored_raw_tables(spark, data_root, scratch):
+def test_files_that_land_on_or_before_a_loaded_day_are_merged(spark, data_root, scratch):
+    feeds = read_raw_feeds(spark, f"{data_root}/sf0.001")
+    stamp, day = F.col("ingestion_timestamp"), arrival_day(F.col("file_path"))
+    first = upto(feeds, CUT)
+    refresh.refresh_warehouse(spark, first, f"{scratch}/warehouse")
+    loaded = refresh.read_table(spark, f"{scratch}/warehouse", "bronze_categories")
+    latest = loaded.agg(F.max(stamp)).first()[0]
+    # Two made-up rows stamped after everything loaded: one in the folder of a loaded day, one without a day.
+    sample = first.categories.where(day.isNotNull()).limit(1)
+    added = [sample.withColumn("id", F.lit(name)).withColumn("file_path", path)
+             .withColumn("ingestion_timestamp", F.lit(latest) + F.expr("INTERVAL 1 SECOND"))
+             for name, path in (("same day", F.col("file_path")), ("no day", F.lit("/landing/categories.csv")))]
+    more = first.categories.unionByName(added[0]).unionByName(added[1])
+    refresh.refresh_warehouse(spark, dataclasses.replace(first, categories=more), f"{scratch}/warehouse")
+    ids = {r.id for r in refresh.read_table(spark, f"{scratch}/warehouse", "bronze_categories").collect()}
+    assert {"same day", "no day"} <= ids and ids == {r.id for r in loaded.collect()} | {"same day", "no day"}
+
+
+def test_a_failing_log_read_is_raised(spark, scratch):
+    os.makedirs(f"{scratch}/warehouse/_commits")
+    with open(f"{scratch}/warehouse/_commits/part-0.parquet", "w") as broken:
+        broken.write("not a table, made up for the test")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        refresh.refresh_warehouse(spark, None, f"{scratch}/warehouse")
+    assert refresh.committed_state(spark, f"{scratch}/elsewhere") is None
+
+
+def test_daily_refresh_continues_from_stored_raw_tables(spark, data_root, scratch):
     from trailmart.sources.feeds import FEEDS, read_feed
     from trailmart.streaming.feed_files import ARRIVAL_DAY
 

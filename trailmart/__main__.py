@@ -28,13 +28,15 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="trailmart", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=job_names())
     parser.add_argument("feed_dir", help="folder holding the raw feed tables (<feed>.parquet)")
+    parser.add_argument("--warehouse", help="lasting folder of the stored tables (refresh_warehouse, publish_reports)")
     parser.add_argument("--output", help="write the result as Parquet to this folder")
     parser.add_argument("--rows", type=int, default=20, help="rows to print when no output is given")
     args = parser.parse_args(argv)
     spark = build_session(f"trailmart-{args.job}")
     if spark.sparkContext.getCheckpointDir() is None:
         parser.error("set spark.checkpoint.dir to a folder shared by all executors")
-    result = getattr(jobs, args.job)(spark, args.feed_dir)
+    options = {"warehouse_dir": args.warehouse} if args.warehouse else {}
+    result = getattr(jobs, args.job)(spark, args.feed_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

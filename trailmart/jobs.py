@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trailmart import settings
 from trailmart.operators.incremental import BATCH_DAY, late_rows, with_batch_day
-from trailmart.plans import approx, dashboards, history, landing, publish, quality, reconcile, refresh, reports, star
+from trailmart.plans import approx, buying, dashboards, history, landing, publish, quality, reconcile, refresh, reports, star
 from trailmart.plans.bronze import accepted_feed_rows, bronze_table
 from trailmart.plans.warehouse import Warehouse, build_warehouse
 from trailmart.sources import feeds as feed_defs
@@ -44,7 +44,7 @@ def warehouse(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF,
 # --- bronze ------------------------------------------------------------------
 
 def _bronze(spark: SparkSession, feed_dir: str, feed: feed_defs.Feed) -> DataFrame:
-    return bronze_table(read_feed(spark, feed_dir, feed, spread_small=True), feed)
+    return bronze_table(read_feed(spark, feed_dir, feed), feed)
 
 
 def bronze_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -369,23 +369,48 @@ def landing_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
     return landing.quarantine(_landed_lines(spark, feed_dir))
 
 
+# --- buying ------------------------------------------------------------------
+
+def cohort_retention(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return buying.cohort_retention(warehouse(spark, feed_dir, as_of).fact_sales)
+
+
+def product_bundles(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return buying.product_bundles(warehouse(spark, feed_dir).silver_sales)
+
+
+def cost_at_order_date(spark: SparkSession, feed_dir: str) -> DataFrame:
+    stored = warehouse(spark, feed_dir)
+    return buying.cost_at_order_date(stored.silver_sales, stored.silver_products)
+
+
+def sales_forecast(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    stored = warehouse(spark, feed_dir, as_of)
+    return buying.sales_forecast(stored.fact_sales, stored.dim_products, as_of)
+
+
 # --- scheduled refresh -------------------------------------------------------
 
-def _job_dir(spark: SparkSession, name: str, feed_dir: str) -> str:
-    """A folder for a job's stored tables under the application's shared folder."""
-    digest = hashlib.sha1(os.path.normpath(feed_dir).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/{name}-{digest}"
+def _job_dir(spark: SparkSession, *parameters: object) -> str:
+    """A folder for a refresh with these parameters under the application's shared folder."""
+    digest = hashlib.sha1(repr(parameters).encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/warehouse-{digest}"
 
 
 def refresh_warehouse(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF,
-                      run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """Run the scheduled refresh over every new batch of the six feeds; rows per written table."""
-    return refresh.refresh_warehouse(spark, read_raw_feeds(spark, feed_dir),
-                                     _job_dir(spark, "warehouse", feed_dir), as_of, run_ts)
+                      run_ts: dt.datetime = RUN_TS, warehouse_dir: str | None = None) -> DataFrame:
+    """Run the scheduled refresh over every new batch of the six feeds; rows per written table.
+
+    ``warehouse_dir`` keeps the tables from one application to the next, so
+    that a run loads only what is new; without it they last as long as this one.
+    """
+    target = warehouse_dir or _job_dir(spark, os.path.normpath(feed_dir), as_of, run_ts)
+    return refresh.refresh_warehouse(spark, read_raw_feeds(spark, feed_dir), target, as_of, run_ts)
 
 
-def publish_reports(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def publish_reports(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF,
+                    warehouse_dir: str | None = None) -> DataFrame:
     """Refresh, then materialize every report, dashboard table and the check results; rows per table."""
-    target = _job_dir(spark, "warehouse", feed_dir)
+    target = warehouse_dir or _job_dir(spark, os.path.normpath(feed_dir), as_of, RUN_TS)
     refresh.refresh_warehouse(spark, read_raw_feeds(spark, feed_dir), target, as_of)
     return publish.publish_reports(spark, target, as_of)

@@ -25,15 +25,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.functions import arrival_day
-from trailmart.operators.skew import HOT_KEY_ROWS, attach_per_key
+from trailmart.operators.skew import attach_per_key
 
 BATCH_DAY = "_batch_day"
 STAMP = "ingestion_timestamp"
 
 
 def with_batch_day(df: DataFrame, path_col: str = "file_path") -> DataFrame:
-    """Tag each row with its load batch, the arrival-day folder of its file."""
-    return df.withColumn(BATCH_DAY, arrival_day(F.col(path_col)))
+    """Tag each row with its load batch, the arrival-day folder of its file.
+
+    A row whose path names no day belongs to the day it was stamped.
+    """
+    return df.withColumn(BATCH_DAY, F.coalesce(arrival_day(F.col(path_col)), F.to_date(STAMP)))
 
 
 def batch_watermarks(batched: DataFrame, start_watermark: Column | None = None) -> DataFrame:
@@ -71,7 +74,7 @@ def _all_present(keys: Sequence[str]) -> Column:
 
 
 def keep_latest_batch(rows: DataFrame, keys: Sequence[str], batch_col: str = BATCH_DAY,
-                      hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                      hot_key_rows: int | None = None) -> DataFrame:
     """Rows of the latest batch that holds each key; rows with a NULL key are all kept.
 
     This is the state a keyed merge reaches after applying the batches in

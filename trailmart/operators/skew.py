@@ -3,11 +3,11 @@
 Adaptive execution splits a skewed partition only for shuffles it planned
 itself between a sort-merge join and its inputs; an aggregate joined back to
 its own input does not qualify, so a hot key would pass through one task.
-Here the per-key aggregate also counts rows: the few keys above
-``hot_key_rows`` are broadcast and matched where their rows are read, and
-those rows (like rows with a NULL key) are spread over salt values so that
-no partition of the shuffled join holds more than about ``hot_key_rows``
-rows of one key.
+Here the per-key aggregate also counts rows: a key that would fill more than
+an average shuffle partition on its own is hot. There are never more such keys
+than partitions, so they are broadcast and matched where their rows are read,
+and those rows (like rows with a NULL key) are spread over salt values in the
+shuffled join of the other keys.
 """
 
 from __future__ import annotations
@@ -17,10 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is hot.
-HOT_KEY_ROWS = 1_000_000
-
-
 def _all_present(keys: Sequence[str]) -> Column:
     cond = F.lit(True)
     for k in keys:
@@ -29,25 +25,30 @@ def _all_present(keys: Sequence[str]) -> Column:
 
 
 def attach_per_key(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column],
-                   hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                   hot_key_rows: int | None = None, lookup: DataFrame | None = None) -> DataFrame:
     """Add the named ``aggregates`` of each row's key to the row; NULL for rows with a NULL key.
 
-    Hot keys number at most ``rows / hot_key_rows``, which bounds the
-    broadcast table.
+    A key with more than ``hot_key_rows`` rows is hot, by default all rows
+    divided by the shuffle partitions. The columns of ``lookup``, which has one
+    row per key, come along with the aggregates.
     """
     columns = list(rows.columns)
     present = _all_present(keys)
     per_key = rows.where(present).groupBy(*keys).agg(*aggregates, F.count(F.lit(1)).alias("_key_rows"))
+    if lookup is not None:
+        per_key = per_key.join(lookup, on=list(keys), how="left")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_rows = (F.lit(hot_key_rows) if hot_key_rows else
+                rows.select(F.greatest(F.ceil(F.count(F.lit(1)) / partitions), F.lit(1))).scalar())
     names = [c for c in per_key.columns if c not in keys and c != "_key_rows"]
-    hot = per_key.where(F.col("_key_rows") > hot_key_rows).select(
+    hot = per_key.where(F.col("_key_rows") > hot_rows).select(
         *keys, *[F.col(n).alias(f"_hot_{n}") for n in names],
-        F.ceil(F.col("_key_rows") / hot_key_rows).cast("long").alias("_salts"))
-    cold = per_key.where(F.col("_key_rows") <= hot_key_rows).select(
+        F.ceil(F.col("_key_rows") / hot_rows).cast("long").alias("_salts"))
+    cold = per_key.where(F.col("_key_rows") <= hot_rows).select(
         *keys, *names, F.lit(0).cast("long").alias("_salt"))
     tagged = rows.join(F.broadcast(hot), on=list(keys), how="left")
     # Rows with a NULL key match nothing; they spread over one salt per shuffle partition.
-    null_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = F.coalesce(F.col("_salts"), F.lit(null_salts)).cast("long")
+    buckets = F.coalesce(F.col("_salts"), F.lit(partitions)).cast("long")
     spread_out = F.col("_salts").isNotNull() | ~present
     salt = F.when(spread_out, F.pmod(F.xxhash64(*[F.col(c) for c in columns]), buckets) + 1).otherwise(0)
     joined = tagged.withColumn("_salt", salt.cast("long")).join(cold, on=[*keys, "_salt"], how="left")

@@ -1,27 +1,31 @@
 """Approximate reports: sketches instead of exact distinct counts and quantiles.
 
-``approx_count_distinct`` keeps a HyperLogLog++ sketch per group and
-``percentile_approx`` a quantile summary, so neither shuffles the distinct
-values themselves. The error settings keep every row well inside a 5%
-relative error for counts and 1% rank error for quantiles.
+A HyperLogLog sketch per group counts distinct values, exactly while they are
+few, and ``percentile_approx`` keeps a quantile summary, so neither shuffles
+the values themselves. The settings keep every row well inside a 5% relative
+error for counts and 1% rank error for quantiles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch (5% is five standard deviations away).
-COUNT_RSD = 0.01
+# Base-2 logarithm of the sketch's buckets: a standard error below 1%.
+SKETCH_BITS = 14
 # Quantile summary accuracy: rank error at most 1/ACCURACY of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
+def _distinct(column: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS)).cast("double")
+
+
 def monthly_active_customers_approx(fact: DataFrame) -> DataFrame:
     """Approximate distinct buying customers per order month, with the exact line count."""
     return (fact.withColumn("month", F.trunc("order_date", "month"))
             .groupBy("month").agg(
-                F.approx_count_distinct("customer_key", COUNT_RSD).cast("double").alias("active_customers_est"),
+                _distinct("customer_key").alias("active_customers_est"),
                 F.count(F.lit(1)).alias("line_count")))
 
 
@@ -29,8 +33,8 @@ def product_reach_approx(fact: DataFrame) -> DataFrame:
     """Approximate distinct customers and orders per product, with its exact revenue."""
     return (fact.where(F.col("product_key").isNotNull())
             .groupBy("product_key").agg(
-                F.approx_count_distinct("customer_key", COUNT_RSD).cast("double").alias("customers_est"),
-                F.approx_count_distinct("order_number", COUNT_RSD).cast("double").alias("orders_est"),
+                _distinct("customer_key").alias("customers_est"),
+                _distinct("order_number").alias("orders_est"),
                 F.sum("sales_amount").alias("revenue")))
 
 

@@ -5,9 +5,9 @@ Storage layout under ``warehouse_dir``::
     <table>/run=<n>/     one full version of a table, written by refresh run n
     _commits/            one row per table and committed run: where the table lives
 
-A run reads the last committed state, finds the arrival-day batches newer
-than the last one it loaded for each feed, merges them into bronze and
-silver, rebuilds the dimensions and the fact in full, and writes every
+A run reads the last committed state, takes the rows stamped after the last
+one it loaded for each feed, whatever day's folder they arrived in, merges them
+into bronze and silver, rebuilds the dimensions and the fact in full, and writes every
 changed table into fresh ``run=<n>`` folders. Only after all tables are
 written does it append its rows to ``_commits``. A run stopped part way
 leaves no commit, so the next run recomputes the same run number from the
@@ -35,6 +35,7 @@ from trailmart.operators.incremental import (
     with_batch_day,
 )
 from trailmart.plans import silver, star
+from trailmart.session import read_if_stored
 from trailmart.sources.feeds import (
     CATEGORIES,
     CUSTOMERS,
@@ -74,11 +75,10 @@ class Committed:
 
 def committed_state(spark: SparkSession, warehouse_dir: str) -> Committed | None:
     """Read the commit log; None before the first committed run."""
-    try:
-        log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{warehouse_dir}/_commits")
-        latest = log.agg(F.max("run_id")).first()[0]
-    except Exception:  # no commit log yet
+    log = read_if_stored(spark, f"{warehouse_dir}/_commits", COMMIT_SCHEMA)
+    if log is None:
         return None
+    latest = log.agg(F.max("run_id")).first()[0]
     if latest is None:
         return None
     # The log holds one row per table and run: a few rows per day of refreshes.
@@ -129,17 +129,14 @@ def _merge_feed(spark: SparkSession, feed: Feed, raw: DataFrame, state: Committe
     """
     bronze_name, silver_name = BRONZE_NAMES[feed.name], SILVER_NAMES[feed.name]
     locations = state.locations if state else {}
-    last_day = state.last_days.get(bronze_name) if state else None
     watermark = state.watermarks.get(bronze_name) if state else None
-    batched = with_batch_day(raw)
-    pending = batched if last_day is None else batched.where(F.col(BATCH_DAY) > F.lit(last_day))
-    newest = pending.agg(F.max(BATCH_DAY)).first()[0]
+    start = None if watermark is None else F.lit(watermark).cast("timestamp")
+    fresh = with_batch_day(raw if start is None else raw.where(F.col(STAMP) > start))
+    newest = fresh.agg(F.max(BATCH_DAY)).first()[0]
     if newest is None:
         return {}
     previous_bronze = spark.read.parquet(locations[bronze_name]) if bronze_name in locations else None
     previous_silver = spark.read.parquet(locations[silver_name]) if silver_name in locations else None
-    start = None if watermark is None else F.lit(watermark).cast("timestamp")
-    fresh = pending if start is None else pending.where(F.col(STAMP) > start)
     accepted = accepted_rows(fresh, start)
     merged = keep_latest_batch(accepted, feed.keys).drop(BATCH_DAY)
     bronze_path = f"{warehouse_dir}/{bronze_name}/run={run_id}"
@@ -205,20 +202,13 @@ def refresh_from_raw_tables(spark: SparkSession, raw_root: str, warehouse_dir: s
                             run_ts: dt.datetime = settings.DEFAULT_RUN_TS) -> DataFrame:
     """The daily refresh over raw tables stored by the feed-file loader (partitioned by arrival day).
 
-    Each feed is read only from the days after the last batch the warehouse
-    committed for it, so the run reads new folders instead of the whole raw
-    history.
+    Only rows stamped after the last committed ones load; the filter on the
+    stamp reaches the scan, which skips the row groups of earlier loads.
     """
     from trailmart.streaming.feed_files import read_raw_feed
 
-    state = committed_state(spark, warehouse_dir)
-
-    def new_days(feed: Feed) -> DataFrame:
-        since = state.last_days.get(BRONZE_NAMES[feed.name]) if state else None
-        return read_raw_feed(spark, raw_root, feed, since)
-
-    feeds = RawFeeds(new_days(CUSTOMERS), new_days(PRODUCTS), new_days(SALES), new_days(DEMOGRAPHICS),
-                     new_days(LOCATIONS), new_days(CATEGORIES))
+    feeds = RawFeeds(*(read_raw_feed(spark, raw_root, feed) for feed in
+                       (CUSTOMERS, PRODUCTS, SALES, DEMOGRAPHICS, LOCATIONS, CATEGORIES)))
     return refresh_warehouse(spark, feeds, warehouse_dir, as_of, run_ts)
 
 

@@ -159,15 +159,14 @@ def discount_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
 def fraud_signals(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Every sales line scored against its customer's average line and the account's age."""
     # The reseller holds a large share of all lines, so the per-customer
-    # baseline is attached with the hot-key-safe join.
-    baseline = attach_per_key(fact, ["customer_key"], [
+    # baseline and country are attached with the hot-key-safe join.
+    lines = attach_per_key(fact, ["customer_key"], [
         F.avg("sales_amount").alias("avg_sales_per_order"),
         F.avg("quantity").alias("avg_qty_per_order"),
         F.sum("sales_amount").alias("_amount_sum"), F.count("sales_amount").alias("_amount_n"),
         F.sum("quantity").alias("_qty_sum"), F.count("quantity").alias("_qty_n"),
         _orders().alias("total_orders"),
-        F.min("order_date").alias("_first_order")])
-    lines = baseline.join(customers.select("customer_key", "country"), "customer_key", "left")
+        F.min("order_date").alias("_first_order")], lookup=customers.select("customer_key", "country"))
     # |x - s/n| / (s/n) = |x*n - s| / s: one division of exact integers, so ties round exactly.
     amount_dev = safe_divide(F.abs(F.col("sales_amount") * F.col("_amount_n") - F.col("_amount_sum")),
                              F.col("_amount_sum"))
@@ -267,9 +266,8 @@ def product_cannibalization(fact: DataFrame, products: DataFrame) -> DataFrame:
                                  [F.avg("price").alias("avg_price")])
     joined = _with_products(totals, products, ["product_name", "category", "subcategory"], how="inner")
     # Rows with a NULL category or month never meet a category total, so they are dropped.
-    known = joined.where(F.col("category").isNotNull() & F.col("order_month").isNotNull())
-    w = Window.partitionBy("category", "order_month")
-    out = known.withColumn("total_category_sales", F.sum("_sales").over(w))
+    per_category = joined.groupBy("category", "order_month").agg(F.sum("_sales").alias("total_category_sales"))
+    out = joined.join(per_category, ["category", "order_month"])
     share = _round(safe_divide(F.col("_sales") * 100, F.col("total_category_sales")), 2)
     return out.select("product_key", "product_name", "category", "subcategory", "order_month",
                       F.col("_sales").alias("monthly_sales"), F.col("_qty").alias("monthly_qty"), "avg_price",
@@ -344,16 +342,15 @@ def product_profitability(fact: DataFrame, products: DataFrame,
                             ["product_name", "category", "subcategory", "product_cost", "product_line"])
     out = (joined.withColumn("gross_profit", F.col("_sales") - F.col("product_cost") * F.col("_qty"))
            .withColumn("gross_margin_pct", safe_divide(F.col("gross_profit"), F.col("_sales"))))
-    # Per-product rows are few; a window over them attaches the category figures.
-    w = Window.partitionBy("category")
-    known = F.col("category").isNotNull()
-    return out.select(
+    # Products without a category meet no category row.
+    per_category = out.groupBy("category").agg(
+        F.sum("_sales").alias("category_sales"), F.sum("gross_profit").alias("category_profit"),
+        F.avg("gross_margin_pct").alias("category_avg_margin"))
+    return out.join(per_category, "category", "left").select(
         "product_key", "product_name", "category", "subcategory", "product_cost", "product_line",
         F.col("_sales").alias("total_sales"), F.col("_qty").alias("total_quantity"), "gross_profit",
         "gross_margin_pct", "avg_price", F.lit(as_of).alias("snapshot_date"),
-        F.when(known, F.sum("_sales").over(w)).alias("category_sales"),
-        F.when(known, F.sum("gross_profit").over(w)).alias("category_profit"),
-        F.when(known, F.avg("gross_margin_pct").over(w)).alias("category_avg_margin"))
+        "category_sales", "category_profit", "category_avg_margin")
 
 
 # R13 ----------------------------------------------------------------------

@@ -11,15 +11,7 @@ from pyspark.sql import DataFrame
 from trailmart import settings
 from trailmart.session import materialize
 from trailmart.plans import bronze, silver, star
-from trailmart.sources.feeds import (
-    CATEGORIES,
-    CUSTOMERS,
-    DEMOGRAPHICS,
-    LOCATIONS,
-    PRODUCTS,
-    SALES,
-    RawFeeds,
-)
+from trailmart.sources.feeds import RawFeeds
 
 
 @dataclass(frozen=True)
@@ -73,15 +65,3 @@ def build_warehouse(feeds: RawFeeds, as_of: dt.date = settings.DEFAULT_AS_OF,
         d_customers, d_products = customers_job.result(), products_job.result()
     fact = _pin(star.fact_sales(s_sales, d_products, d_customers), "fact_sales", store)
     return Warehouse(s_customers, s_products, s_sales, s_demo, s_loc, s_cat, d_customers, d_products, fact)
-
-
-def bronze_tables(feeds: RawFeeds) -> dict[str, DataFrame]:
-    """The six bronze tables after replaying every batch, keyed by their table name."""
-    return {
-        "bronze_customers": bronze.bronze_table(feeds.customers, CUSTOMERS),
-        "bronze_products": bronze.bronze_table(feeds.products, PRODUCTS),
-        "bronze_sales": bronze.bronze_table(feeds.sales, SALES),
-        "bronze_demographics": bronze.bronze_table(feeds.demographics, DEMOGRAPHICS),
-        "bronze_locations": bronze.bronze_table(feeds.locations, LOCATIONS),
-        "bronze_categories": bronze.bronze_table(feeds.categories, CATEGORIES),
-    }
