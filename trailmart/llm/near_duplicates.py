@@ -16,7 +16,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.llm.components import connected_components
@@ -31,6 +31,8 @@ MINIMA = BANDS * BAND_MINIMA
 LOW_BITS = 2
 # Pairs are checked if their estimate is at most this many standard errors under the limit.
 ESTIMATE_ERRORS = 4.5
+# A shingle is rare if no more of the compared documents have it.
+RARE_HOLDERS = 100
 CACHED_WORDS = 500_000
 
 _random = np.random.default_rng(20240501)
@@ -137,6 +139,60 @@ def _confirm(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: in
     return pairs.join(first, "a").join(second, "b").where(similar("text_a", "text_b")).select("a", "b")
 
 
+def _rare_shingles(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """``node, shingle, holders`` for the shingles that at most ``RARE_HOLDERS`` of the ``nodes`` have."""
+
+    @F.arrow_udf("array<long>")
+    def hashes(column: pa.Array) -> pa.Array:
+        return pa.array([shingles(t, shingle_words).view(np.int64) for t in column.to_pylist()], pa.list_(pa.int64()))
+
+    held = materialize(texts.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id")
+                       .select(F.col("doc_id").alias("node"), F.explode(hashes("text")).alias("shingle")), "shingles")
+    rare = held.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") <= RARE_HOLDERS)
+    return materialize(held.join(rare, "shingle").select("node", "shingle", "holders"), "rare")
+
+
+def _pairs_apart(placed: DataFrame, classes: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different components that may be similar enough; ``placed`` has ``bucket, node, component, main``.
+
+    Documents of one bucket can share their common shingles and, beyond those,
+    only rare ones. So a pair is worth a look if the common ones suffice, or if
+    it shares one of the rarest, of which as many are looked up as must hold a
+    shared one. In a large group of copies that differ a little too much, this
+    leaves few pairs.
+    """
+    nodes = placed.select("node", "component").distinct()
+    rare = _rare_shingles(nodes.select("node"), texts, shingle_words)
+    known = nodes.join(classes.select("node", "size"), "node").join(
+        rare.groupBy("node").agg(F.count("*").alias("rare")), "node", "left").fillna(0, "rare")
+    known = materialize(known.withColumn("common", F.col("size") - F.col("rare")), "known")
+    enough = lambda both, sizes: both * (100 + percent) >= sizes * percent
+    named = lambda rows, name: rows.select(*[c for c in rows.columns if c in ("bucket", "shingle")], F.col("node").alias(name), *[
+        F.col(c).alias(f"{c}_{name}") for c in ("component", "size", "common", "bands") if c in rows.columns])
+
+    # Of two documents in different components, at least one is outside the bucket's main component.
+    members = placed.select("bucket", "node", "main").join(known, "node").join(classes.select("node", "bands"), "node")
+    smallest = members.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    outside = members.where("component <> main")
+    able = outside.join(smallest, "bucket").where(enough(F.col("common"), F.col("size") + F.col("smallest")))
+    # A pair is taken from the first bucket that both are in.
+    by_common = named(able, "a").join(named(members, "b"), "bucket").where(
+        (F.col("component_a") != F.col("component_b"))
+        & enough(F.least("common_a", "common_b"), F.col("size_a") + F.col("size_b"))
+        & (F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("bucket"))).select("a", "b")
+
+    # The smallest partner has ``percent`` of the size; what the common shingles lack for it must be shared rare ones.
+    needed = F.ceil((F.col("size") + F.ceil(F.col("size") * percent / 100)) * percent / (100 + percent))
+    lacking = F.greatest(needed - F.col("common"), F.lit(1))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("holders", "shingle"))
+    looked_up = (outside.select("node").distinct().join(known, "node").join(rare, "node").withColumn("place", place)
+                 .where((F.col("place") <= F.col("rare") - lacking + 1) & (F.col("holders") > 1)))
+    by_rare = named(looked_up, "a").join(named(rare.join(known, "node"), "b"), "shingle").where(
+        (F.col("component_a") != F.col("component_b"))
+        & enough(F.least("size_a", "size_b"), F.col("size_a") + F.col("size_b"))).select("a", "b")
+    return by_common.unionByName(by_rare)
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each document with ``doc_id`` and ``text``.
@@ -148,7 +204,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     signed = materialize(signatures(documents, shingle_words), "signatures")
     classes = materialize(signed.where("same IS NOT NULL").groupBy("same").agg(
-        F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("bits").alias("bits")), "classes")
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"),
+        F.first("bits").alias("bits")), "classes")
     members = classes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     members = materialize(members.join(shared.select("bucket", "first"), "bucket"), "buckets")
@@ -176,11 +233,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     mixed = (placed.groupBy("bucket").agg(F.mode("component").alias("main"), F.min("component").alias("low"),
                                           F.max("component").alias("high")).where("low < high").select("bucket", "main"))
     placed = materialize(placed.join(mixed, "bucket"), "mixed")
-    # Of two documents in different components, at least one is outside the bucket's main component.
-    outside = placed.where("component <> main").select("bucket", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    apart = outside.join(placed.select("bucket", F.col("node").alias("b"), F.col("component").alias("of_b")), "bucket") \
-        .where("of_a <> of_b").select("a", "b")
-    more = _confirm(candidates(apart).join(stars, ["a", "b"], "left_anti"), texts, shingle_words, percent)
+    apart = candidates(_pairs_apart(placed, classes, texts, shingle_words, percent)).join(stars, ["a", "b"], "left_anti")
+    more = _confirm(apart, texts, shingle_words, percent)
     found = connected_components(materialize(links.unionByName(more), "links"))
 
     named = classes.select("same", "node").join(found, "node", "left").select(
