@@ -9,6 +9,7 @@ pieces of the emptiest sequences, so no sequence needs padding.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
@@ -101,10 +102,12 @@ def pack_documents(documents: DataFrame, definition: str, end_id: int, vocabular
     groups = max(1, -(-documents.count() // group_documents))
 
     def cut(batches):
+        # One object for equal strings, which the tokenizer's caches find at once.
+        known = sys.intern(definition)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = token_ids(definition, text, end_id, width)
+                ids = token_ids(known, text, end_id, width)
                 rows += [(doc_id, start, ids[start:start + sequence_tokens].tobytes(), len(ids))
                          for start in range(0, len(ids), sequence_tokens)]
             columns = list(zip(*rows)) or [[]] * 4

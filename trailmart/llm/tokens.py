@@ -8,14 +8,17 @@ never leave the task that read them.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import sys
 from collections import ChainMap
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,8 +35,10 @@ CACHED_PIECE_CHARS = 64
 
 # Separators that the text libraries of Python and of the tokenizers do not agree on.
 ODD_SPACES = re.compile("[\x1c-\x1f]")
+# How byte-level tokenizers split text before they merge bytes.
+BYTE_LEVEL_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Spaces whose token depends on the white space around them.
-SPACE_RUN = re.compile(r"\s (?:\s|\Z)")
+SPACE_RUN = re.compile(r" (?<=\s )(?:\s|\Z)")
 
 
 @lru_cache(maxsize=4)
@@ -81,11 +86,32 @@ def _length_cache(definition: str) -> _Cache:
     return _Cache(lambda words: map(len, _encode(definition, words)))
 
 
+def _byte_encoding(definition: str) -> tiktoken.Encoding | None:
+    """A faster encoder with the same ids for short pieces, or None if the ids do not follow the order of merges."""
+    model = json.loads(definition)["model"]
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(merged):
+        return None
+    # Byte-level vocabularies write printable Latin-1 characters as they are, and the other bytes from U+0100 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = _special_strings(definition)
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+    return tiktoken.Encoding("pieces", pat_str=BYTE_LEVEL_PIECES, mergeable_ranks=ranks, special_tokens={})
+
+
 @lru_cache(maxsize=4)
 def _id_cache(definition: str, width: str) -> _Cache:
     """Packed ids of words with a space before them."""
-    return _Cache(lambda words: (np.array(ids, dtype=width).tobytes()
-                                 for ids in _encode(definition, [f" {w}" for w in words])))
+    faster = _byte_encoding(definition)
+
+    def encode(words: list[str]) -> Iterable[bytes]:
+        texts = [f" {w}" for w in words]
+        found = map(faster.encode_ordinary, texts) if faster else _encode(definition, texts)
+        return (np.array(ids, dtype=width).tobytes() for ids in found)
+
+    return _Cache(encode)
 
 
 def token_counts(definition: str, texts: Sequence[str | None], frequent: dict[str, int]) -> list[int]:
@@ -93,6 +119,8 @@ def token_counts(definition: str, texts: Sequence[str | None], frequent: dict[st
 
     Texts with special strings or odd separators are encoded whole.
     """
+    # Equal strings become one object, which the caches below find at once.
+    definition = sys.intern(definition)
     cache, counts = _length_cache(definition), []
     for text in texts:
         text = text or ""
@@ -146,5 +174,6 @@ def token_ids(definition: str, text: str | None, end_id: int, width: str) -> np.
         return np.array([*_encode(definition, [text])[0], end_id], dtype=width)
     first, *rest = text.split(" ")
     packed = _id_cache(definition, width).look_up(set(rest))
-    parts = [np.array(_encode(definition, [first])[0], dtype=width).tobytes(), *map(packed.__getitem__, rest)]
+    start = np.array(_encode(definition, [first])[0] if first else [], dtype=width).tobytes()
+    parts = [start, *map(packed.__getitem__, rest)]
     return np.append(np.frombuffer(b"".join(parts), dtype=width), np.array([end_id], dtype=width))
