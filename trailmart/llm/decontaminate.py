@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailmart.llm.samples import small_batches
 from trailmart.session import materialize
 
 WINDOW_WORDS = 10
@@ -74,7 +75,7 @@ def _frequencies(documents: DataFrame, vocabulary: frozenset[bytes]) -> dict[byt
 
     def count(batches):
         total = Counter()
-        for batch in batches:
+        for batch in small_batches(batches):
             for text in batch["text"].to_pylist():
                 total.update(vocabulary.intersection(words_of(text)))
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.binary()), pa.array(list(total.values()), pa.int64())],

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.llm.components import connected_components
+from trailmart.llm.samples import small_batches
 from trailmart.session import materialize
 
 SHINGLE_WORDS = 5
@@ -33,7 +34,7 @@ LOW_BITS = 2
 ESTIMATE_ERRORS = 4.5
 # A shingle is rare if no more of the compared documents have it.
 RARE_HOLDERS = 100
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 
 _random = np.random.default_rng(20240501)
 _FACTORS = _random.integers(0, 1 << 32, MINIMA, dtype=np.uint32) | np.uint32(1)
@@ -89,7 +90,7 @@ def signatures(documents: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id, n_shingles, same`` (a key of the whole set), ``bands`` and ``bits``; null for empty sets."""
 
     def sign(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for text in batch["text"].to_pylist():
                 found = shingles(text, shingle_words)

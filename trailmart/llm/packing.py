@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmart.llm.samples import small_batches
 from trailmart.llm.tokens import token_ids
 
 SEQUENCE_TOKENS = 2048
@@ -104,7 +105,7 @@ def pack_documents(documents: DataFrame, definition: str, end_id: int, vocabular
     def cut(batches):
         # One object for equal strings, which the tokenizer's caches find at once.
         known = sys.intern(definition)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 ids = token_ids(known, text, end_id, width)

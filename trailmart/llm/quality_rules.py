@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.llm.samples import labelled_sample
+from trailmart.llm.samples import small_batches
 
 # Bytes in an n-gram, and buckets that n-grams are hashed into.
 NGRAM_BYTES = 4
@@ -70,7 +70,7 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "quality",
     def count(batches):
         size = 1 << BUCKET_BITS
         raw, good = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             for text, is_trusted in zip(batch["text"].to_pylist(), batch["trusted"].to_pylist()):
                 counts = np.bincount(ngram_buckets((text or "").encode("utf-8", "replace")), minlength=size)
                 raw += counts

@@ -24,6 +24,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmart.llm.samples import small_batches
+
 PASSAGE_BYTES = 100
 ANCHOR_BYTES = 32
 # Window starts handled at once in a long document.
@@ -118,7 +120,7 @@ def repeated_anchors(documents: DataFrame, buckets: int, size: int) -> DataFrame
                 [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 5)],
                 names=["bucket", "known_docs", "known_numbers", "docs", "numbers", "hashes"])
 
-        for batch in batches:
+        for batch in small_batches(batches):
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 _, value, _, _ = anchors((text or "").encode("utf-8", "replace"), size)
                 if len(value):
@@ -295,7 +297,7 @@ def _spans_of_suffixes(candidates: DataFrame, buckets: int, size: int) -> DataFr
                 [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 8)],
                 names=["bucket", "shared", "sizes", "rest", "left_sizes", "lefts", "docs", "places", "known"])
 
-        for batch in batches:
+        for batch in small_batches(batches):
             for doc_id, text, chosen in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "anchors"))):
                 data = text.encode("utf-8", "replace")
                 numbers = np.frombuffer(b"".join(chosen), dtype=np.uint32)

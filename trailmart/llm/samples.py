@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,13 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that few texts are Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """A document's fold: the CRC-32 of its id, written as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
