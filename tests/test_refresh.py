@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from trailmart.functions import arrival_day
-from trailmart.plans import refresh
+from trailmart.plans import history, refresh
+from trailmart.plans.bronze import accepted_feed_rows
 from trailmart.plans.warehouse import build_warehouse
 from trailmart.sources.feeds import RawFeeds, read_raw_feeds
 
@@ -50,6 +51,30 @@ def test_incremental_refresh_matches_a_full_rebuild(spark, data_root, scratch):
     assert os.path.isdir(f"{target}/_commits")
 
 
+def test_stored_histories_equal_the_replay_of_all_batches(spark, data_root, scratch):
+    feeds = read_raw_feeds(spark, f"{data_root}/odd")
+    target = f"{scratch}/warehouse"
+    replays = {"history_customers": history.history_customers(accepted_feed_rows(feeds.customers)),
+               "history_products": history.history_products(accepted_feed_rows(feeds.products))}
+    for part in (upto(feeds, dt.date(2025, 7, 3)), upto(feeds, CUT), feeds, feeds):
+        refresh.refresh_warehouse(spark, part, target)
+    assert refresh.committed_state(spark, target).run_id == 3
+    for name, replay in replays.items():
+        stored = refresh.read_table(spark, target, name).select(*replay.columns)
+        assert stored.where("valid_to IS NOT NULL").count() > 0
+        assert bag(stored) == bag(replay), name
+
+
+def test_a_refresh_after_a_single_feed_was_loaded_rebuilds_the_star_schema(spark, data_root, scratch):
+    feeds = read_raw_feeds(spark, f"{data_root}/odd")
+    target = f"{scratch}/warehouse"
+    refresh.refresh_warehouse(spark, upto(feeds, CUT), target)
+    refresh.load_feeds(spark, {name: df for name, df in feeds.by_feed().items() if name == "sales_details"}, target)
+    refresh.refresh_warehouse(spark, dataclasses.replace(upto(feeds, CUT), sales=feeds.sales), target)
+    sales, fact = (refresh.read_table(spark, target, name) for name in ("silver_sales", "fact_sales"))
+    assert {r[0] for r in sales.select("sls_ord_num").collect()} == {r[0] for r in fact.select("order_number").collect()}
+
+
 def test_files_that_land_on_or_before_a_loaded_day_are_merged(spark, data_root, scratch):
     feeds = read_raw_feeds(spark, f"{data_root}/sf0.001")
     stamp, day = F.col("ingestion_timestamp"), arrival_day(F.col("file_path"))

@@ -6,7 +6,6 @@ from trailmart.functions.columns import (
     months_between_rounded,
     parse_yyyymmdd,
     safe_divide,
-    days_between,
 )
 
 __all__ = [
@@ -15,5 +14,4 @@ __all__ = [
     "months_between_rounded",
     "parse_yyyymmdd",
     "safe_divide",
-    "days_between",
 ]

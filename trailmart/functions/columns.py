@@ -47,11 +47,6 @@ def decode(code: Column, mapping: Mapping[str, str], default: str) -> Column:
     return expr.otherwise(default)
 
 
-def days_between(end: Column, start: Column) -> Column:
-    """Whole days from ``start`` to ``end``."""
-    return F.datediff(end, start)
-
-
 def months_between_rounded(later: Column, earlier: Column) -> Column:
     """Whole months from ``earlier`` to ``later`` plus the day difference over 31.
 

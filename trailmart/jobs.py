@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from trailmart import settings
 from trailmart.operators.incremental import BATCH_DAY, late_rows, with_batch_day
 from trailmart.plans import approx, buying, dashboards, history, landing, publish, quality, reconcile, refresh, reports, star
-from trailmart.plans.bronze import accepted_feed_rows, bronze_table
 from trailmart.plans.warehouse import Warehouse, build_warehouse
 from trailmart.sources import feeds as feed_defs
 from trailmart.session import shared_dir
@@ -43,32 +42,36 @@ def warehouse(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF,
 
 # --- bronze ------------------------------------------------------------------
 
-def _bronze(spark: SparkSession, feed_dir: str, feed: feed_defs.Feed) -> DataFrame:
-    return bronze_table(read_feed(spark, feed_dir, feed), feed)
+def _stored(spark: SparkSession, feed_dir: str, feed: feed_defs.Feed, table: str, as_of: dt.date = AS_OF,
+            run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """A stored table of one feed, once the feed's new batches are merged; no other feed is read."""
+    target = _job_dir(spark, os.path.normpath(feed_dir), feed.name, as_of, run_ts)
+    refresh.load_feeds(spark, {feed.name: read_feed(spark, feed_dir, feed)}, target, as_of, run_ts)
+    return refresh.read_table(spark, target, table)
 
 
 def bronze_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return _bronze(spark, feed_dir, feed_defs.CUSTOMERS)
+    return _stored(spark, feed_dir, feed_defs.CUSTOMERS, "bronze_customers")
 
 
 def bronze_products(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return _bronze(spark, feed_dir, feed_defs.PRODUCTS)
+    return _stored(spark, feed_dir, feed_defs.PRODUCTS, "bronze_products")
 
 
 def bronze_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return _bronze(spark, feed_dir, feed_defs.SALES)
+    return _stored(spark, feed_dir, feed_defs.SALES, "bronze_sales")
 
 
 def bronze_demographics(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return _bronze(spark, feed_dir, feed_defs.DEMOGRAPHICS)
+    return _stored(spark, feed_dir, feed_defs.DEMOGRAPHICS, "bronze_demographics")
 
 
 def bronze_locations(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return _bronze(spark, feed_dir, feed_defs.LOCATIONS)
+    return _stored(spark, feed_dir, feed_defs.LOCATIONS, "bronze_locations")
 
 
 def bronze_categories(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return _bronze(spark, feed_dir, feed_defs.CATEGORIES)
+    return _stored(spark, feed_dir, feed_defs.CATEGORIES, "bronze_categories")
 
 
 def late_rows_report(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -85,38 +88,37 @@ def late_rows_report(spark: SparkSession, feed_dir: str) -> DataFrame:
 # --- silver ------------------------------------------------------------------
 
 def silver_customers(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return warehouse(spark, feed_dir, as_of).silver_customers
+    return _stored(spark, feed_dir, feed_defs.CUSTOMERS, "silver_customers", as_of=as_of)
 
 
 def silver_products(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return warehouse(spark, feed_dir).silver_products
+    return _stored(spark, feed_dir, feed_defs.PRODUCTS, "silver_products")
 
 
 def silver_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return warehouse(spark, feed_dir).silver_sales
+    return _stored(spark, feed_dir, feed_defs.SALES, "silver_sales")
 
 
 def silver_demographics(spark: SparkSession, feed_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    return warehouse(spark, feed_dir, run_ts=run_ts).silver_demographics
+    return _stored(spark, feed_dir, feed_defs.DEMOGRAPHICS, "silver_demographics", run_ts=run_ts)
 
 
 def silver_locations(spark: SparkSession, feed_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    return warehouse(spark, feed_dir, run_ts=run_ts).silver_locations
+    return _stored(spark, feed_dir, feed_defs.LOCATIONS, "silver_locations", run_ts=run_ts)
 
 
 def silver_categories(spark: SparkSession, feed_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    return warehouse(spark, feed_dir, run_ts=run_ts).silver_categories
+    return _stored(spark, feed_dir, feed_defs.CATEGORIES, "silver_categories", run_ts=run_ts)
 
 
 # --- history -----------------------------------------------------------------
 
 def history_customers(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    accepted = accepted_feed_rows(read_feed(spark, feed_dir, feed_defs.CUSTOMERS))
-    return history.history_customers(accepted, as_of)
+    return _stored(spark, feed_dir, feed_defs.CUSTOMERS, "history_customers", as_of)
 
 
 def history_products(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return history.history_products(accepted_feed_rows(read_feed(spark, feed_dir, feed_defs.PRODUCTS)))
+    return _stored(spark, feed_dir, feed_defs.PRODUCTS, "history_products")
 
 
 def customer_changes(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF) -> DataFrame:

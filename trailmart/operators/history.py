@@ -42,6 +42,8 @@ def snapshot_merge(history: DataFrame | None, current: DataFrame, keys: Sequence
     than the open version's ``valid_from`` closes that version at the new stamp
     and opens another; otherwise nothing changes, even if values differ. Keys
     missing from ``current`` stay open. Rerunning on the same state is a no-op.
+    ``current`` may hold several rows of a key, such as those of consecutive
+    batches; each newer one opens a version that ends where the next begins.
     """
     columns = list(current.columns)
     present = F.lit(True)
@@ -61,6 +63,5 @@ def snapshot_merge(history: DataFrame | None, current: DataFrame, keys: Sequence
         VALID_TO,
         F.when(F.col(VALID_TO).isNull() & F.col("_close_at").isNotNull(), F.col("_close_at"))
         .otherwise(F.col(VALID_TO))).drop("_close_at")
-    fresh = changes.select(*columns, version_id(keys).alias(VERSION_ID), F.col(VALID_FROM),
-                           F.lit(None).cast("timestamp").alias(VALID_TO))
+    fresh = chain_versions(changes, keys, columns)
     return closed.unionByName(fresh)

@@ -32,8 +32,8 @@ def history_customers(accepted: DataFrame, as_of: dt.date = settings.DEFAULT_AS_
     return chain_versions(per_batch, ["cst_id"], silver.CUSTOMER_COLUMNS)
 
 
-def history_products(accepted: DataFrame) -> DataFrame:
-    """Every version of every product id, with its date range as silver held it when the version opened.
+def product_versions(accepted: DataFrame) -> DataFrame:
+    """The silver rows that open a version, with their date range as silver held it right after their batch.
 
     A version's ``prd_end_dt`` depends on the sibling versions (same full
     ``prd_key``) present in silver right after its batch, so each opening
@@ -59,9 +59,16 @@ def history_products(accepted: DataFrame) -> DataFrame:
     snapshot = Window.partitionBy("_open_key", "_open_day").orderBy(*silver.version_order())
     captured = (alive.withColumn("prd_end_dt", F.date_sub(F.lead("prd_start_dt").over(snapshot), 1))
                 .where((F.col(BATCH_DAY) == F.col("_open_day")) & F.col("prd_id").isNotNull())
-                .withColumn(VALID_FROM, F.col(STAMP)))
-    one_per_stamp = first_per_key(captured, ["prd_id", VALID_FROM], [F.col("prd_end_dt").desc_nulls_first()])
-    return chain_versions(one_per_stamp, ["prd_id"], silver.PRODUCT_COLUMNS)
+                .select(*silver.PRODUCT_COLUMNS))
+    others = [c for c in silver.PRODUCT_COLUMNS if c not in ("prd_id", "prd_end_dt", STAMP)]
+    return first_per_key(captured, ["prd_id", STAMP], [F.col("prd_end_dt").desc_nulls_first(),
+                                                       *[F.col(c).asc_nulls_first() for c in others]])
+
+
+def history_products(accepted: DataFrame) -> DataFrame:
+    """Every version of every product id, as captured by the silver table when it opened."""
+    return chain_versions(product_versions(accepted).withColumn(VALID_FROM, F.col(STAMP)), ["prd_id"],
+                          silver.PRODUCT_COLUMNS)
 
 
 TRACKED_CUSTOMER_COLUMNS = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr",

@@ -7,8 +7,9 @@ Storage layout under ``warehouse_dir``::
 
 A run reads the last committed state, takes the rows stamped after the last
 one it loaded for each feed, whatever day's folder they arrived in, merges them
-into bronze and silver, rebuilds the dimensions and the fact in full, and writes every
-changed table into fresh ``run=<n>`` folders. Only after all tables are
+into bronze, silver and the customer and product histories, rebuilds the
+dimensions and the fact in full, and writes every changed table into fresh
+``run=<n>`` folders. Only after all tables are
 written does it append its rows to ``_commits``. A run stopped part way
 leaves no commit, so the next run recomputes the same run number from the
 same committed state and overwrites the partial folders; no batch is loaded
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from trailmart import settings
 from trailmart.operators.dedup import first_per_key
+from trailmart.operators.history import snapshot_merge
 from trailmart.operators.incremental import (
     BATCH_DAY,
     STAMP,
@@ -34,12 +36,13 @@ from trailmart.operators.incremental import (
     upsert,
     with_batch_day,
 )
-from trailmart.plans import silver, star
+from trailmart.plans import history, silver, star
 from trailmart.session import read_if_stored
 from trailmart.sources.feeds import (
     CATEGORIES,
     CUSTOMERS,
     DEMOGRAPHICS,
+    FEEDS,
     LOCATIONS,
     PRODUCTS,
     SALES,
@@ -57,8 +60,11 @@ SILVER_NAMES = {
     DEMOGRAPHICS.name: "silver_demographics", LOCATIONS.name: "silver_locations",
     CATEGORIES.name: "silver_categories",
 }
+HISTORY_NAMES = {CUSTOMERS.name: "history_customers", PRODUCTS.name: "history_products"}
 GOLD_NAMES = ["dim_customers", "dim_products", "fact_sales"]
 TABLE_ORDER = [*BRONZE_NAMES.values(), *SILVER_NAMES.values(), *GOLD_NAMES]
+# Batch day of rows that an earlier run loaded, before any day of a new batch.
+LOADED_BEFORE = dt.date(1970, 1, 1)
 COMMIT_SCHEMA = "run_id long, table_name string, location string, last_batch_day date, watermark timestamp"
 
 
@@ -73,6 +79,9 @@ class Committed:
     watermarks: dict[str, dt.datetime | None]
 
 
+NOTHING_COMMITTED = Committed(0, {}, {}, {})
+
+
 def committed_state(spark: SparkSession, warehouse_dir: str) -> Committed | None:
     """Read the commit log; None before the first committed run."""
     log = read_if_stored(spark, f"{warehouse_dir}/_commits", COMMIT_SCHEMA)
@@ -118,66 +127,105 @@ def _merge_silver(feed: Feed, previous: DataFrame | None, accepted: DataFrame, b
     return upsert(previous, batch.select(*columns), keys)
 
 
-def _merge_feed(spark: SparkSession, feed: Feed, raw: DataFrame, state: Committed | None, run_id: int,
-                warehouse_dir: str, as_of: dt.date, run_ts: dt.datetime
-                ) -> dict[str, tuple[str, dt.date, dt.datetime | None]]:
-    """Merge one feed's new batches into its bronze and silver tables; the tables written, if any.
+def _opened_versions(feed: Feed, previous_bronze: DataFrame | None, accepted: DataFrame, as_of: dt.date) -> DataFrame:
+    """The silver rows of each of this run's batches, which open new versions in the feed's history."""
+    if feed is CUSTOMERS:
+        return silver.customer_rows_per_batch(accepted, as_of).select(*silver.CUSTOMER_COLUMNS)
+    # A version's end date depends on all versions of its product, so those loaded before take part.
+    if previous_bronze is not None:
+        accepted = accepted.unionByName(previous_bronze.withColumn(BATCH_DAY, F.lit(LOADED_BEFORE)))
+    return history.product_versions(accepted)
+
+
+def _merge_feed(spark: SparkSession, feed: Feed, raw: DataFrame, state: Committed, warehouse_dir: str,
+                as_of: dt.date, run_ts: dt.datetime) -> dict[str, tuple[str, dt.date | None, dt.datetime | None]]:
+    """Merge one feed's new batches into its bronze, silver and history tables; the tables written, if any.
 
     Only the new batches are read to decide what loads: the bronze table's
     largest accepted stamp is kept in the commit log, so no run scans the
-    stored table for it.
+    stored table for it. The first run writes all tables, even empty ones.
     """
     bronze_name, silver_name = BRONZE_NAMES[feed.name], SILVER_NAMES[feed.name]
-    locations = state.locations if state else {}
-    watermark = state.watermarks.get(bronze_name) if state else None
+    watermark = state.watermarks.get(bronze_name)
     start = None if watermark is None else F.lit(watermark).cast("timestamp")
     fresh = with_batch_day(raw if start is None else raw.where(F.col(STAMP) > start))
     newest = fresh.agg(F.max(BATCH_DAY)).first()[0]
-    if newest is None:
+    if newest is None and bronze_name in state.locations:
         return {}
-    previous_bronze = spark.read.parquet(locations[bronze_name]) if bronze_name in locations else None
-    previous_silver = spark.read.parquet(locations[silver_name]) if silver_name in locations else None
+
+    def stored(table: str) -> DataFrame | None:
+        return spark.read.parquet(state.locations[table]) if table in state.locations else None
+
+    def write(table: str, rows: DataFrame) -> str:
+        location = f"{warehouse_dir}/{table}/run={state.run_id + 1}"
+        rows.write.mode("overwrite").parquet(location)
+        return location
+
     accepted = accepted_rows(fresh, start)
     merged = keep_latest_batch(accepted, feed.keys).drop(BATCH_DAY)
-    bronze_path = f"{warehouse_dir}/{bronze_name}/run={run_id}"
-    upsert(previous_bronze, merged.select(*feed.schema.fieldNames()), feed.keys) \
-        .write.mode("overwrite").parquet(bronze_path)
-    bronze = spark.read.parquet(bronze_path)
-    silver_path = f"{warehouse_dir}/{silver_name}/run={run_id}"
-    _merge_silver(feed, previous_silver, accepted, bronze, as_of, run_ts).write.mode("overwrite").parquet(silver_path)
+    bronze_path = write(bronze_name, upsert(stored(bronze_name), merged.select(*feed.schema.fieldNames()), feed.keys))
     accepted_max = accepted.agg(F.max(STAMP)).first()[0]
     new_watermark = max((w for w in (watermark, accepted_max) if w is not None), default=None)
-    return {bronze_name: (bronze_path, newest, new_watermark), silver_name: (silver_path, newest, None)}
+    silver_path = write(silver_name, _merge_silver(feed, stored(silver_name), accepted, spark.read.parquet(bronze_path),
+                                                   as_of, run_ts))
+    tables = {bronze_name: (bronze_path, newest, new_watermark), silver_name: (silver_path, newest, None)}
+    if feed.name in HISTORY_NAMES:
+        name = HISTORY_NAMES[feed.name]
+        opened = _opened_versions(feed, stored(bronze_name), accepted, as_of)
+        tables[name] = (write(name, snapshot_merge(stored(name), opened, feed.keys)), newest, None)
+    return tables
+
+
+def _load(spark: SparkSession, feeds: dict[str, DataFrame], state: Committed, warehouse_dir: str, as_of: dt.date,
+          run_ts: dt.datetime) -> Committed:
+    """The next run's state, with every new batch of ``feeds`` merged but nothing committed yet."""
+    loaded = Committed(state.run_id + 1, dict(state.locations), dict(state.last_days), dict(state.watermarks))
+    # Feeds are independent up to silver, so their merges run side by side.
+    with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
+        written = list(pool.map(lambda name: _merge_feed(spark, FEEDS[name], feeds[name], state, warehouse_dir, as_of,
+                                                         run_ts), feeds))
+    for tables in written:
+        for table, (location, newest, watermark) in tables.items():
+            loaded.locations[table], loaded.last_days[table], loaded.watermarks[table] = location, newest, watermark
+    return loaded
+
+
+def _commit(spark: SparkSession, warehouse_dir: str, state: Committed) -> None:
+    rows = [(state.run_id, table, location, state.last_days.get(table), state.watermarks.get(table))
+            for table, location in state.locations.items()]
+    spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{warehouse_dir}/_commits")
+
+
+def load_feeds(spark: SparkSession, feeds: dict[str, DataFrame], warehouse_dir: str,
+               as_of: dt.date = settings.DEFAULT_AS_OF, run_ts: dt.datetime = settings.DEFAULT_RUN_TS) -> None:
+    """Merge the new batches of some feeds, given by name, into their own tables.
+
+    The dimensions and the fact stay as they are until the next full refresh.
+    """
+    state = committed_state(spark, warehouse_dir) or NOTHING_COMMITTED
+    loaded = _load(spark, feeds, state, warehouse_dir, as_of, run_ts)
+    if loaded.locations != state.locations:
+        _commit(spark, warehouse_dir, loaded)
+
+
+def _run_of(location: str) -> int:
+    """The run that wrote a table version."""
+    return int(location.rpartition("run=")[2])
 
 
 def refresh_warehouse(spark: SparkSession, feeds: RawFeeds, warehouse_dir: str,
                       as_of: dt.date = settings.DEFAULT_AS_OF,
                       run_ts: dt.datetime = settings.DEFAULT_RUN_TS) -> DataFrame:
     """Run one refresh and return the row count of every warehouse table after it."""
-    state = committed_state(spark, warehouse_dir)
-    run_id = 1 if state is None else state.run_id + 1
-    locations = dict(state.locations) if state else {}
-    last_days = dict(state.last_days) if state else {}
-    watermarks = dict(state.watermarks) if state else {}
-    by_name = {f.name: f for f in (CUSTOMERS, PRODUCTS, SALES, DEMOGRAPHICS, LOCATIONS, CATEGORIES)}
-
-    # Feeds are independent up to silver, so their merges run side by side.
-    raw_feeds = feeds.by_feed()
-    with ThreadPoolExecutor(max_workers=len(raw_feeds)) as pool:
-        written = list(pool.map(
-            lambda name: _merge_feed(spark, by_name[name], raw_feeds[name], state, run_id, warehouse_dir,
-                                     as_of, run_ts), raw_feeds))
-    changed = False
-    for tables in written:
-        for table, (location, newest, watermark) in tables.items():
-            locations[table], last_days[table], watermarks[table] = location, newest, watermark
-            changed = True
-
-    if changed:
+    state = committed_state(spark, warehouse_dir) or NOTHING_COMMITTED
+    loaded = _load(spark, feeds.by_feed(), state, warehouse_dir, as_of, run_ts)
+    locations = loaded.locations
+    newest_silver = max(_run_of(locations[name]) for name in SILVER_NAMES.values())
+    if any(name not in locations or _run_of(locations[name]) < newest_silver for name in GOLD_NAMES):
         silver_tables = {name: spark.read.parquet(locations[name]) for name in SILVER_NAMES.values()}
 
         def write(table: str, df: DataFrame) -> DataFrame:
-            location = f"{warehouse_dir}/{table}/run={run_id}"
+            location = f"{warehouse_dir}/{table}/run={loaded.run_id}"
             df.write.mode("overwrite").parquet(location)
             locations[table] = location
             return spark.read.parquet(location)
@@ -190,9 +238,7 @@ def refresh_warehouse(spark: SparkSession, feeds: RawFeeds, warehouse_dir: str,
                 silver_tables["silver_products"], silver_tables["silver_categories"])))
             customers, products = customers_job.result(), products_job.result()
         write("fact_sales", star.fact_sales(silver_tables["silver_sales"], products, customers))
-        commit = spark.createDataFrame(
-            [(run_id, t, locations[t], last_days.get(t), watermarks.get(t)) for t in TABLE_ORDER], COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(f"{warehouse_dir}/_commits")
+        _commit(spark, warehouse_dir, loaded)
 
     return table_counts(spark, warehouse_dir)
 
