@@ -9,8 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Bytes of rows that a Python worker is handed at once.
+BATCH_BYTES = 4 << 20
+
+
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``<table_dir>/<name>.parquet``."""
+    """The Parquet table ``<table_dir>/<name>.parquet``.
+
+    From then on, the session hands rows to Python workers in batches of about
+    ``BATCH_BYTES``: texts are held several times over on their way.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
 
 
