@@ -31,7 +31,7 @@ ANCHOR_BYTES = 32
 # Window starts handled at once in a long document.
 BLOCK_BYTES = 1 << 22
 # Bytes of text per bucket of anchors and of suffixes; anchors or suffixes in a sorted run, at most.
-BUCKET_TEXT_BYTES = 1 << 26
+BUCKET_TEXT_BYTES = 1 << 25
 RUN_ANCHORS = 1_000_000
 RUN_SUFFIXES = 200_000
 
