@@ -40,7 +40,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, table_dir: str)
         return pa.array([kept.decode("utf-8", "ignore") for kept, _ in rest], pa.string())
 
     rows = docs.join(repeated_passages.repeated_passages(docs), "doc_id", "left")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut("text", "spans"))
+    # Marked so that Spark doesn't cut every text a second time to filter the rows.
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut.asNondeterministic()("text", "spans"))
     rows = rows.withColumn("text", text).where(F.col("spans").isNull() | (F.length("text") > 0))
     return rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
