@@ -103,5 +103,22 @@ def test_near_duplicates_equal_brute_force(spark, size):
     assert got == components(docs, size, 80)
 
 
+def test_short_texts_that_share_four_of_five_shingles_are_linked(spark):
+    # Made-up words; each text is followed by a copy without its last word.
+    rng = random.Random(7)
+    texts = [" ".join(f"{rng.getrandbits(40):x}" for _ in range(6)) for _ in range(3000)]
+    rows = [(2 * i + k, t.rsplit(" ", k)[0]) for i, t in enumerate(texts) for k in (0, 1)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2, 80).collect()
+    assert [r for r in found if r.component_id != r.doc_id // 2 * 2] == []
+
+
+def test_different_minima_agree_by_chance_in_a_quarter_of_the_lanes():
+    for high in range(1, 200):
+        # Both hashes end in the same bits.
+        a, b = (near_duplicates._pack(near_duplicates.minima(np.array([h << 34], dtype=np.uint64))) for h in (high, high + 977))
+        differing = [int(x) >> i & 3 for x in (a ^ b).view(np.uint64) for i in range(0, 64, 2)]
+        assert 8 <= differing.count(0) <= 60
+
+
 def test_near_duplicates_of_no_rows(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0

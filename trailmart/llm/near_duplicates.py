@@ -2,11 +2,12 @@
 
 Documents with the same shingle set count as one from the start. Bands of MinHash
 values group the rest into buckets. Pairs from a bucket are compared by the low
-bits of their minima, packed into a few integers, and those that may be similar
-enough are checked on the full sets. The work is done in two rounds: first each
-document meets the first one of its buckets, then every pair of a bucket that
-the links found so far do not connect. So a large group of near copies costs
-about one comparison each, and no link between groups is missed.
+bits of their hashed minima, packed into a few integers, and those that may be
+similar enough are checked on the full sets, as are all pairs of small sets. The
+work is done in two rounds: first each document meets the first one of its
+buckets, then every pair of a bucket that the links found so far do not connect.
+So a large group of near copies costs about one comparison each, and no link
+between groups is missed.
 """
 
 from __future__ import annotations
@@ -30,8 +31,11 @@ BANDS, BAND_MINIMA = 32, 4
 MINIMA = BANDS * BAND_MINIMA
 # Low bits kept of each minimum: 128 minima fill four 64-bit integers.
 LOW_BITS = 2
-# Pairs are checked if their estimate is at most this many standard errors under the limit.
-ESTIMATE_ERRORS = 4.5
+# Pairs are checked if their estimate is at most this many standard errors under the limit: of pairs
+# at the limit, it misses 4 in 100 million.
+ESTIMATE_ERRORS = 6
+# Pairs of sets of at most this many shingles are checked without an estimate.
+SMALL_SET = 64
 # A shingle is rare if no more of the compared documents have it.
 RARE_HOLDERS = 100
 CACHED_WORDS = 100_000
@@ -39,6 +43,7 @@ CACHED_WORDS = 100_000
 _random = np.random.default_rng(20240501)
 _FACTORS = _random.integers(0, 1 << 32, MINIMA, dtype=np.uint32) | np.uint32(1)
 _OFFSETS = _random.integers(0, 1 << 32, MINIMA, dtype=np.uint32)
+_MIXERS = _random.integers(0, 1 << 32, MINIMA, dtype=np.uint32) | np.uint32(1)
 
 
 class _WordHashes(dict):
@@ -80,7 +85,14 @@ def minima(hashes: np.ndarray) -> np.ndarray:
 
 
 def _pack(values: np.ndarray) -> np.ndarray:
-    """The low bits of all minima, packed into 64-bit integers."""
+    """Low bits of a hash of each minimum, packed into 64-bit integers.
+
+    The low bits of the minima themselves depend on those of the shingles alone, so two different
+    shingles would agree in all lanes or in none. Each lane's own hash lets them agree by chance.
+    """
+    values = (values ^ (values >> np.uint32(16))) * _MIXERS
+    values = (values ^ (values >> np.uint32(15))) * np.uint32(0x846CA68B)
+    values ^= values >> np.uint32(16)
     lanes = (values & np.uint32((1 << LOW_BITS) - 1)).astype(np.uint64).reshape(-1, 64 // LOW_BITS)
     shifts = np.arange(0, 64, LOW_BITS, dtype=np.uint64)
     return np.bitwise_or.reduce(lanes << shifts, axis=1).view(np.int64)
@@ -211,15 +223,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     members = materialize(members.join(shared.select("bucket", "first"), "bucket"), "buckets")
 
-    bits = classes.select("node", "bits")
+    signs = classes.select("node", "size", "bits")
     limit = percent / 100
     equal = limit + (1 - limit) * 2.0 ** -LOW_BITS
     slack = ESTIMATE_ERRORS * (equal * (1 - equal) / MINIMA) ** 0.5 / (1 - 2.0 ** -LOW_BITS)
 
     def candidates(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        return (pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
-                .where(estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= limit - slack).select("a", "b"))
+        smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+        likely = estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= limit - slack
+        return (pairs.join(signs.toDF("a", "size_a", "bits_a"), "a").join(signs.toDF("b", "size_b", "bits_b"), "b")
+                .where((100 * smaller >= percent * larger) & ((larger <= SMALL_SET) | likely)).select("a", "b"))
 
     # Only documents that share a bucket can be asked for again.
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
