@@ -45,6 +45,13 @@ def test_trust_equals_a_power_iteration(spark):
         assert np.allclose(rows.get(host, (0, 0)), (trust[host], distrust[host]))
 
 
+def test_links_to_blocked_hosts_without_pages_count(spark):
+    # Made-up pages; none of the hosts they link to has a page.
+    pages = [(1, "http://friend.com/", "<a href='http://bad.net/x'>"), (2, "http://other.com/", "<a href='http://unknown.com/de/'>")]
+    got = link_trust.filter_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), URL_RULES)
+    assert {r.page_id: r.verdict for r in got.collect()} == {1: "block", 2: "allow"}
+
+
 def test_pages_that_name_blocked_hosts_are_blocked(spark):
     # Made-up pages: one host links to a blocked one, another to an allowed one.
     pages = [(1, "http://bad.net/", ""), (2, "http://friend.com/", "<a href='http://bad.net/x'>"), (3, "http://good.org/fr/", ""),

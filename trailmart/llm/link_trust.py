@@ -61,16 +61,26 @@ def apply_rules(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
     return found
 
 
-def host_edges(pages: DataFrame) -> DataFrame:
-    """``source, target, links``: pages of one known host that name another; ``pages`` has ``host`` and ``html``."""
+def whole_host_verdict(host: Column, rules: Sequence[UrlRule]) -> Column:
+    """The verdict of the longest rule that fits every page of a host, or null."""
+    return apply_rules(host, F.lit("/"), [rule for rule in rules if rule.path in ("", "/")])["verdict"]
+
+
+def host_edges(pages: DataFrame, rules: Sequence[UrlRule] = ()) -> DataFrame:
+    """``source, target, links, verdict``: pages of one host that name another; ``pages`` has ``host`` and ``html``.
+
+    The other host has pages too, and ``verdict`` is null, or it has none and a rule for whole hosts gives its verdict.
+    """
     named = F.array_distinct(F.transform(F.regexp_extract_all("html", F.lit(HOST_NAME), 1), F.lower))
     edges = (pages.where(F.col("host") != "")
              .select(F.col("host").alias("source"),
                      F.explode(F.filter(named, lambda h: h != F.col("host"))).alias("target"))
              .groupBy("source", "target").agg(F.count("*").alias("links")))
     # Words with dots in them look like host names too.
-    known = pages.where(F.col("host") != "").select(F.col("host").alias("target")).distinct()
-    return edges.join(known, "target", "left_semi").select("source", "target", "links")
+    known = pages.where(F.col("host") != "").select(F.col("host").alias("target")).distinct().withColumn("known", F.lit(True))
+    verdict = F.when(F.col("known").isNull(), whole_host_verdict(F.col("target"), rules))
+    return (edges.join(known, "target", "left").withColumn("verdict", verdict)
+            .where(F.col("known") | F.col("verdict").isNotNull()).select("source", "target", "links", "verdict"))
 
 
 def spread_trust(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
@@ -107,15 +117,20 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], distrust_factor: flo
     """``page_id, host, path, rule, verdict, trust, distrust`` for each page with ``page_id, url, html``.
 
     The longest fitting rule decides; elsewhere a host is blocked if its
-    distrust exceeds ``distrust_factor`` times its trust. Pages without a host
-    (null, empty or relative urls) are allowed, and so are unlinked hosts.
+    distrust exceeds ``distrust_factor`` times its trust. Linked hosts without
+    pages count like one page if a rule fits them as a whole. Pages without a
+    host (null, empty or relative urls) are allowed, and so are unlinked hosts.
     """
     pages = pages.select("page_id", "html", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     pages = pages.withColumn("found", apply_rules(F.col("host"), F.col("path"), rules))
     seeds = pages.where(F.col("host") != "").groupBy("host").agg(
         F.count_if(F.col("found.verdict") == "allow").alias("trusted"),
         F.count_if(F.col("found.verdict") == "block").alias("blocked"))
-    judged = spread_trust(host_edges(pages), seeds)
+    edges = materialize(host_edges(pages, rules), "links")
+    named = edges.where("verdict IS NOT NULL").select(F.col("target").alias("host"), "verdict").distinct()
+    seeds = seeds.unionByName(named.select("host", (F.col("verdict") == "allow").cast("long").alias("trusted"),
+                                           (F.col("verdict") == "block").cast("long").alias("blocked")))
+    judged = spread_trust(edges, seeds)
     trust, distrust = (F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust"))
     by_links = F.when(distrust > trust * distrust_factor, "block").otherwise("allow")
     return pages.drop("html").join(judged, "host", "left").select(
