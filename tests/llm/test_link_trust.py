@@ -45,6 +45,14 @@ def test_trust_equals_a_power_iteration(spark):
         assert np.allclose(rows.get(host, (0, 0)), (trust[host], distrust[host]))
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    # Made-up chain of 14 hosts; the last one is blocked.
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1) for i in range(13)], "source string, target string, links long")
+    seeds = spark.createDataFrame([("h13", 0, 1)], "host string, trusted long, blocked long")
+    got = {r.host: r.distrust for r in link_trust.spread_trust(links, seeds).collect()}
+    assert np.allclose([got.get(f"h{i}", 0) for i in range(14)], [0.15 * 0.85 ** (13 - i) for i in range(13)] + [0.15])
+
+
 def test_links_to_blocked_hosts_without_pages_count(spark):
     # Made-up pages; none of the hosts they link to has a page.
     pages = [(1, "http://friend.com/", "<a href='http://bad.net/x'>"), (2, "http://other.com/", "<a href='http://unknown.com/de/'>")]

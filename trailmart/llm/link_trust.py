@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ from trailmart.session import materialize
 
 # Share of a host's weight that follows its links in a round; the rest returns to the seeds.
 DAMPING = 0.85
-ROUNDS = 10
+# Weights are final once a few rounds change them by less than this in all and reach no further host.
+TOLERANCE = 1e-6
+STORED_ROUNDS = 5
 # A host is blocked if its distrust is more than this many times its trust.
 DISTRUST_FACTOR = 1.0
 
@@ -83,12 +86,21 @@ def host_edges(pages: DataFrame, rules: Sequence[UrlRule] = ()) -> DataFrame:
             .where(F.col("known") | F.col("verdict").isNotNull()).select("source", "target", "links", "verdict"))
 
 
-def spread_trust(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+def _settled(before: DataFrame, after: DataFrame) -> bool:
+    """Whether no host is new in ``after`` and all weights together changed by less than ``TOLERANCE``."""
+    change = (after.unionByName(before.withColumn("weight", -F.col("weight"))).groupBy("kind", "host")
+              .agg(F.sum("weight").alias("weight"), F.count("*").alias("times"))
+              .agg(F.sum(F.abs("weight")).alias("total"), F.count_if(F.col("times") == 1).alias("new")).first())
+    return not change.new and (change.total or 0) < TOLERANCE
+
+
+def spread_trust(edges: DataFrame, seeds: DataFrame, rounds: int | None = None, damping: float = DAMPING) -> DataFrame:
     """``host, trust, distrust`` of every host that is a seed or gets some of either.
 
     ``seeds`` has ``host``, ``trusted`` and ``blocked``, weights that are 0 or
     more. Weight follows links in proportion to their number; a host without
     links passes nothing on. Without seeds of a kind its weights are all 0.
+    Unless ``rounds`` are given, weight is passed on until it no longer changes.
     """
     flows = edges.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "links") \
         .unionByName(edges.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"),
@@ -101,14 +113,17 @@ def spread_trust(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, dampi
         F.lit("trust"), F.col("trusted") / float(sums.trusted or 1),
         F.lit("distrust"), F.col("blocked") / float(sums.blocked or 1))).alias("kind", "weight")).where("weight > 0")
     start = materialize(start, "seeds")
-    state = start
-    for done in range(1, rounds + 1):
+    state = stored = start
+    for done in count(1) if rounds is None else range(1, rounds + 1):
         passed = (state.join(flows, ["kind", "host"])
                   .select("kind", F.col("to").alias("host"), (F.col("weight") * F.col("share") * damping).alias("weight")))
         state = (passed.unionByName(start.withColumn("weight", F.col("weight") * (1 - damping)).select(passed.columns))
                  .groupBy("kind", "host").agg(F.sum("weight").alias("weight")))
-        if done % 5 == 0:
+        if done % STORED_ROUNDS == 0:
             state = materialize(state, "trust")
+            if rounds is None and _settled(stored, state):
+                break
+            stored = state
     weight = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("weight"))), F.lit(0.0)).alias(kind)
     return state.groupBy("host").agg(weight("trust"), weight("distrust"))
 
