@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +54,13 @@ def test_models_without_labels_still_score(spark, tables):
     assert empty.select(quality_rules.quality_rules(F.col("text"), quality_rules.train(empty, none))).count() == 0
 
 
+def test_every_trusted_document_counts(spark):
+    # If all documents are trusted, trusted text is the raw corpus.
+    documents = spark.range(20_500).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    model = quality_rules.train(documents, documents.select("doc_id", F.lit(1).alias("quality")))
+    assert not any(np.frombuffer(model.ratios, dtype=np.float32))
+
+
 def test_toxicity_finds_documents_and_their_sentences(spark, tables):
     documents, labels = tables
     model = toxicity.train(documents, labels.where("doc_id % 3 <> 1"))

@@ -22,8 +22,6 @@ from trailmart.llm.samples import small_batches
 # Bytes in an n-gram, and buckets that n-grams are hashed into.
 NGRAM_BYTES = 4
 BUCKET_BITS = 16
-# Trusted documents, at most.
-TRUSTED_DOCUMENTS = 20_000
 # Documents whose mean log ratio is lower are dropped. Trusted languages that are rare lie a little below 0.
 MIN_RATIO = -0.5
 # The base rules: fewer words fail, and so does a larger share (in percent) of words in repeated 3-word windows.
@@ -56,16 +54,14 @@ class RatioModel:
         return float(np.frombuffer(self.ratios, dtype=np.float32)[buckets].mean()) if len(buckets) else 0.0
 
 
-def train(documents: DataFrame, labels: DataFrame, label: str = "quality",
-          trusted: int = TRUSTED_DOCUMENTS) -> RatioModel:
-    """Count the n-grams of all documents, and of at most ``trusted`` documents labelled 1, in one pass.
+def train(documents: DataFrame, labels: DataFrame, label: str = "quality") -> RatioModel:
+    """Count the n-grams of all documents, and of all documents labelled 1, in one pass.
 
     Tasks add up their own counts, so what is shuffled does not depend on the
     length of the texts.
     """
-    names = (labels.where(F.col(label) == 1).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted)
-             .withColumn("trusted", F.lit(True)))
-    rows = documents.select("doc_id", "text").join(F.broadcast(names), "doc_id", "left").select("text", "trusted")
+    names = labels.where(F.col(label) == 1).select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    rows = documents.select("doc_id", "text").join(names, "doc_id", "left").select("text", "trusted")
 
     def count(batches):
         size = 1 << BUCKET_BITS
