@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -47,6 +48,10 @@ def read_if_stored(spark: SparkSession, path: str, schema: str) -> DataFrame | N
         return None
 
 
+# Folders that this process wrote for its own use, by their unique names.
+_written: dict[str, str] = {}
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
@@ -55,6 +60,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     and filter pushdown.
     """
     spark = df.sparkSession
-    path = f"{shared_dir(spark)}/tables/{name}-{uuid.uuid4().hex[:12]}"
+    folder = f"{name}-{uuid.uuid4().hex[:12]}"
+    path = _written[folder] = f"{shared_dir(spark)}/tables/{folder}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove a table that ``materialize`` wrote in this process and that nothing will read again.
+
+    Any other table is left alone.
+    """
+    context = stored.sparkSession.sparkContext
+    for folder in {os.path.basename(os.path.dirname(file)) for file in stored.inputFiles()} & set(_written):
+        path = context._jvm.org.apache.hadoop.fs.Path(_written.pop(folder))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
