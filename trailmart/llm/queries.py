@@ -8,21 +8,25 @@ to digests, so that results can be compared between runs.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmart.llm import (chat_format, compression_quality, decontaminate, link_trust, near_duplicates, packing, quality_rules,
-                           repeated_passages, tokens, toxicity)
+from trailmart.llm import (chat_format, compression_quality, decontaminate, link_trust, near_duplicates, packing,
+                           pattern_packing, quality_rules, repeated_passages, tokens, toxicity, vector_codes)
 from trailmart.llm.link_trust import UrlRule
 from trailmart.llm.samples import fold, read_table
+from trailmart.operators.skew import attach_per_key
 
 URL_RULES = (UrlRule("net", "/", "block"), UrlRule("example.net", "/en/", "allow"),
              UrlRule("example.com", "/de/", "block"), UrlRule("org", "/fr/", "allow"))
 MAX_TOKENS = 2048
 END_OF_TEXT_ID = 1
+# Marks the end of a document where documents stay whole.
+END_OF_DOCUMENT_ID = 0
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
@@ -123,3 +127,26 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     return rows.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(written, 256).alias("turns_sha256"),
                        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
                        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def vector_code_digests(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The four-byte code of each vector, its error and that of all vectors with its label."""
+    vectors = read_table(spark, table_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = vector_codes.compress_vectors(vectors)
+    code = F.array_join(F.transform("codes", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "")
+    error = F.aggregate("distances", F.lit(0).cast("long"), lambda total, distance: total + distance)
+    # A missing label is a group of its own.
+    rows = coded.select("vec_id", code.alias("code"), error.alias("error"), F.coalesce("label", F.lit(0)).alias("group"),
+                        F.col("label").isNull().alias("no_label"))
+    entries = ",".join(map(str, codebooks.ravel().tolist()))
+    return attach_per_key(rows, ["group", "no_label"], [F.sum("error").alias("label_error")]).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def whole_document_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Where each document lies in the fewest sequences that hold all documents uncut."""
+    pieces = pattern_packing.pack_whole_documents(
+        read_table(spark, table_dir, "documents"), tokenizer_definition("byte_bpe_50k.json"), END_OF_DOCUMENT_ID,
+        sequence_tokens=MAX_TOKENS)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
