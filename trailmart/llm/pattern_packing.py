@@ -24,6 +24,8 @@ from trailmart.session import discard, materialize
 
 SEQUENCE_TOKENS = 2048
 FIT_STEPS = 100
+# Shares of the fitted repeat counts to try: where long pieces abound, more of them should be left to choose from.
+FIT_SHARES = (1.0, 0.7, 0.4)
 # Bits of a lookup key that hold a piece's number among those of its length.
 NUMBER_BITS = 44
 
@@ -104,8 +106,15 @@ def plan_sequences(histogram: np.ndarray) -> Counter[tuple[int, ...]]:
     """
     capacity = len(histogram) - 1
     patterns = full_patterns(np.flatnonzero(histogram[:capacity]), capacity)
+    repeats = fit_repeats(patterns, histogram)
+    plans = (_filled_plan(histogram, patterns, share * repeats) for share in FIT_SHARES)
+    return min(plans, key=lambda plan: sum(plan.values()))
+
+
+def _filled_plan(histogram: np.ndarray, patterns: np.ndarray, repeats: np.ndarray) -> Counter[tuple[int, ...]]:
+    """The patterns with their repeat counts rounded, and sequences for all pieces that they leave over."""
     # Rounding the running total keeps the sum right even where most counts are below 1.
-    total = np.concatenate([[0.0], np.cumsum(fit_repeats(patterns, histogram))])
+    total = np.concatenate([[0.0], np.cumsum(repeats)])
     repeats = np.diff(np.floor(total + 0.5)).astype(np.int64)
     left, plan = histogram.tolist(), Counter()
     used = repeats > 0
@@ -116,7 +125,7 @@ def plan_sequences(histogram: np.ndarray) -> Counter[tuple[int, ...]]:
             plan[lengths] = repeat
             for n in lengths:
                 left[n] -= repeat
-    return plan + _best_fit(left, capacity)
+    return plan + _best_fit(left, len(histogram) - 1)
 
 
 def place_table(plan: Counter[tuple[int, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
