@@ -27,8 +27,8 @@ def job_names() -> list[str]:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="trailmart", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=job_names())
-    parser.add_argument("feed_dir", help="folder holding the raw feed tables (<feed>.parquet)")
-    parser.add_argument("--warehouse", help="lasting folder of the stored tables (refresh_warehouse, publish_reports)")
+    parser.add_argument("feed_dir", help="folder holding the raw feed tables (<feed>.parquet), or the landed files for refresh_from_landing")
+    parser.add_argument("--warehouse", help="lasting folder of the stored tables, for the jobs that refresh them")
     parser.add_argument("--output", help="write the result as Parquet to this folder")
     parser.add_argument("--rows", type=int, default=20, help="rows to print when no output is given")
     args = parser.parse_args(argv)

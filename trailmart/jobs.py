@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from trailmart import settings
 from trailmart.operators.incremental import BATCH_DAY, late_rows, with_batch_day
-from trailmart.plans import approx, buying, dashboards, history, landing, publish, quality, reconcile, refresh, reports, star
+from trailmart.plans import (approx, buying, dashboards, history, landing, landing_refresh, publish, quality, reconcile, refresh,
+                             reports, star)
 from trailmart.plans.warehouse import Warehouse, build_warehouse
 from trailmart.sources import feeds as feed_defs
 from trailmart.session import shared_dir
@@ -416,3 +417,22 @@ def publish_reports(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF,
     target = warehouse_dir or _job_dir(spark, os.path.normpath(feed_dir), as_of, RUN_TS)
     refresh.refresh_warehouse(spark, read_raw_feeds(spark, feed_dir), target, as_of)
     return publish.publish_reports(spark, target, as_of)
+
+
+def recover_late_rows(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS,
+                      warehouse_dir: str | None = None) -> DataFrame:
+    """Refresh, then merge the rows that arrived late and that no newer data has replaced; counts per feed."""
+    target = warehouse_dir or _job_dir(spark, "recovered", os.path.normpath(feed_dir), as_of, run_ts)
+    feeds = read_raw_feeds(spark, feed_dir)
+    refresh.refresh_warehouse(spark, feeds, target, as_of, run_ts)
+    return refresh.recover_late_rows(spark, feeds, target, as_of, run_ts)
+
+
+def refresh_from_landing(spark: SparkSession, landing_dir: str, as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS,
+                         warehouse_dir: str | None = None) -> DataFrame:
+    """Load new CSV files of ``<landing_dir>/<feed>/<yyyy-mm-dd>/`` and refresh the warehouse; rows per table.
+
+    The raw tables and the progress of the file streams lie beside the warehouse folder, in one that ends in ``-raw``.
+    """
+    target = warehouse_dir or _job_dir(spark, "landed", os.path.normpath(landing_dir), as_of, run_ts)
+    return landing_refresh.refresh_from_landing(spark, landing_dir, f"{target.rstrip('/')}-raw", target, as_of, run_ts)

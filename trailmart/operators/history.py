@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailmart.operators.incremental import upsert
+
 VALID_FROM, VALID_TO, VERSION_ID = "valid_from", "valid_to", "version_id"
 
 
@@ -34,9 +36,9 @@ def chain_versions(versions: DataFrame, keys: Sequence[str], columns: Sequence[s
     )
 
 
-def snapshot_merge(history: DataFrame | None, current: DataFrame, keys: Sequence[str],
-                   stamp_col: str = "ingestion_timestamp") -> DataFrame:
-    """One snapshot run: compare the current table with the open versions and merge.
+def snapshot_changes(history: DataFrame | None, current: DataFrame, keys: Sequence[str],
+                     stamp_col: str = "ingestion_timestamp") -> DataFrame:
+    """The versions that one snapshot run closes or opens; they replace those with the same ``version_id``.
 
     A key with no open version opens one at its stamp; a stamp strictly later
     than the open version's ``valid_from`` closes that version at the new stamp
@@ -53,15 +55,17 @@ def snapshot_merge(history: DataFrame | None, current: DataFrame, keys: Sequence
     opened = current.withColumn(VALID_FROM, F.col(stamp_col))
     if history is None:
         return chain_versions(opened, keys, columns)
-    open_rows = history.where(F.col(VALID_TO).isNull()).select(*keys, F.col(VALID_FROM).alias("_open_from"))
-    changes = (opened.join(open_rows, on=list(keys), how="left")
+    open_rows = history.where(F.col(VALID_TO).isNull())
+    changes = (opened.join(open_rows.select(*keys, F.col(VALID_FROM).alias("_open_from")), on=list(keys), how="left")
                .where(F.col("_open_from").isNull() | (F.col(VALID_FROM) > F.col("_open_from")))
                .drop("_open_from"))
     closing = changes.groupBy(*keys).agg(F.min(VALID_FROM).alias("_close_at"))
-    touched = history.join(closing, on=list(keys), how="left")
-    closed = touched.withColumn(
-        VALID_TO,
-        F.when(F.col(VALID_TO).isNull() & F.col("_close_at").isNotNull(), F.col("_close_at"))
-        .otherwise(F.col(VALID_TO))).drop("_close_at")
-    fresh = chain_versions(changes, keys, columns)
-    return closed.unionByName(fresh)
+    closed = open_rows.join(closing, on=list(keys)).withColumn(VALID_TO, F.col("_close_at")).drop("_close_at")
+    return closed.unionByName(chain_versions(changes, keys, columns))
+
+
+def snapshot_merge(history: DataFrame | None, current: DataFrame, keys: Sequence[str],
+                   stamp_col: str = "ingestion_timestamp") -> DataFrame:
+    """The whole history after one snapshot run (see ``snapshot_changes``)."""
+    changes = snapshot_changes(history, current, keys, stamp_col)
+    return changes if history is None else upsert(history, changes, [VERSION_ID])

@@ -20,6 +20,7 @@ Two forms are provided:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,10 +105,60 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> D
     if target is None:
         return batch
     batch_keys = batch.where(_all_present(keys)).select(*keys).distinct()
-    kept = target.join(batch_keys, on=list(keys), how="left_anti")
+    kept = target.join(batch_keys, on=list(keys), how="left_anti").select(*target.columns)
     return kept.unionByName(batch.select(*target.columns))
 
 
+def overlay(target: DataFrame, changes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The state of ``target`` after merging each set of changes in turn.
+
+    The changes are first reduced to the last one of each key, so the target is
+    joined once, with their keys only. A column that only some of the tables
+    have reads as NULL in the others.
+    """
+    if not changes:
+        return target
+    latest = changes[0]
+    if len(changes) > 1:
+        numbered = [df.withColumn("_change", F.lit(i)) for i, df in enumerate(changes)]
+        every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered)
+        latest = keep_latest_batch(every, keys, "_change").drop("_change")
+    replaced = latest.where(_all_present(keys)).select(*keys).distinct()
+    kept = target.join(replaced, on=list(keys), how="left_anti").select(*target.columns)
+    return kept.unionByName(latest, allowMissingColumns=True)
+
+
+def skipped_rows(batched: DataFrame) -> DataFrame:
+    """The rows that ``accepted_rows`` leaves out: not newer than what earlier batches brought."""
+    marks = batch_watermarks(batched).select(BATCH_DAY, "watermark")
+    return batched.join(F.broadcast(marks), BATCH_DAY).where(F.col(STAMP) <= F.col("watermark")).drop("watermark")
+
+
+def newer_than_target(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows that hold the newest values of their key.
+
+    These are stamped later than every target row with the key, and no earlier
+    than any other of ``rows`` with it. Rows with a NULL in the key match
+    nothing and are all kept. Of the target, only the keys of ``rows`` are looked at.
+    """
+    newest = keep_latest_batch(rows, keys, STAMP)
+    held = (target.join(newest.where(_all_present(keys)).select(*keys).distinct(), on=list(keys), how="left_semi")
+            .groupBy(*keys).agg(F.max(STAMP).alias("_held_stamp")))
+    return newest.join(held, on=list(keys), how="left").where(
+        F.col("_held_stamp").isNull() | (F.col(STAMP) > F.col("_held_stamp"))).select(*rows.columns)
+
+
+def recoverable_rows(late: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The late rows that a repair should merge: see ``newer_than_target``.
+
+    Rows with a NULL in the key are left out if the target has such rows of the
+    same file and stamp: files are late as a whole, so an earlier repair brought them.
+    """
+    repaired = target.where(~_all_present(keys)).select("file_path", STAMP).distinct().withColumn("_repaired", F.lit(True))
+    found = newer_than_target(late, target, keys).join(repaired, ["file_path", STAMP], "left")
+    return found.where(_all_present(keys) | F.col("_repaired").isNull()).select(*late.columns)
+
+
 def late_rows(batched: DataFrame) -> DataFrame:
     """Per batch: rows, rows skipped as not newer than the watermark, the watermark and the oldest skipped stamp."""
     marks = batch_watermarks(batched).select(BATCH_DAY, "batch_rows", "watermark")

@@ -24,6 +24,8 @@ PRODUCT_COLUMNS = ["prd_id", "cat_id", "sls_prd_key", "prd_nm", "prd_cost", "prd
                    "prd_start_dt", "prd_end_dt", STAMP]
 SALES_COLUMNS = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
                  "sls_due_dt", "sls_sales", "sls_quantity", "sls_price", STAMP]
+# Landed sales files may carry this column; tables built from them keep it.
+SALES_CHANNEL = "sls_channel"
 DEMOGRAPHIC_COLUMNS = ["cid", "bdate", "gen", "dwh_create_date", STAMP]
 LOCATION_COLUMNS = ["cid", "cntry", "dwh_create_date", STAMP]
 CATEGORY_COLUMNS = ["id", "cat", "subcat", "maintenance", "dwh_create_date", STAMP]
@@ -128,7 +130,7 @@ def clean_sales(rows: DataFrame) -> DataFrame:
         parse_yyyymmdd(F.col("sls_ship_dt")).alias("sls_ship_dt"),
         parse_yyyymmdd(F.col("sls_due_dt")).alias("sls_due_dt"),
         "sls_sales", "sls_quantity", "sls_price", STAMP,
-        *([BATCH_DAY] if BATCH_DAY in rows.columns else []),
+        *[c for c in (SALES_CHANNEL, BATCH_DAY) if c in rows.columns],
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trailmart import settings
 from trailmart.operators.keys import dense_keys
+from trailmart.plans.silver import SALES_CHANNEL
 
 CUSTOMER_DIM_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name", "country",
                         "marital_status", "gender", "birth_date", "create_date"]
@@ -77,7 +78,10 @@ def lookup(rows: DataFrame, dim: DataFrame, row_key: str, dim_key: str, take: li
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Order-line fact with surrogate keys; lines without a product or customer keep NULL keys."""
+    """Order-line fact with surrogate keys; lines without a product or customer keep NULL keys.
+
+    The sales channel comes last if the sales have one.
+    """
     with_product = lookup(sales, products, "sls_prd_key", "product_number", ["product_key"])
     with_customer = lookup(with_product, customers, "sls_cust_id", "customer_id", ["customer_key"])
     return with_customer.select(
@@ -86,6 +90,7 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
         F.col("sls_ship_dt").alias("shipping_date"), F.col("sls_due_dt").alias("due_date"),
         F.col("sls_sales").alias("sales_amount"), F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *[c for c in (SALES_CHANNEL,) if c in sales.columns],
     )
 
 

@@ -38,6 +38,19 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def _file_system(spark: SparkSession, location: str):
+    """Spark's handle of a path and the file system that holds it."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    return path, path.getFileSystem(context._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``, in any store that Spark reads."""
+    path, files = _file_system(spark, location)
+    return files.exists(path)
+
+
 def read_if_stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing was ever written there; any other failure is raised."""
     try:
@@ -71,7 +84,6 @@ def discard(stored: DataFrame) -> None:
 
     Any other table is left alone.
     """
-    context = stored.sparkSession.sparkContext
     for folder in {os.path.basename(os.path.dirname(file)) for file in stored.inputFiles()} & set(_written):
-        path = context._jvm.org.apache.hadoop.fs.Path(_written.pop(folder))
-        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+        path, files = _file_system(stored.sparkSession, _written.pop(folder))
+        files.delete(path, True)
