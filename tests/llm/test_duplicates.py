@@ -122,3 +122,11 @@ def test_different_minima_agree_by_chance_in_a_quarter_of_the_lanes():
 
 def test_near_duplicates_of_no_rows(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rows_of_repeated_anchors_follow_the_text_and_not_the_buckets(spark):
+    # Made-up texts: every second document repeats one passage, the rest of it is its own.
+    words = lambda i: " ".join(f"{(i * 7919 + k * 104729) % 1000003:x}" for k in range(120))
+    rows = spark.createDataFrame([(i, words(i) + (words(-1) if i % 2 else "")) for i in range(60)], "doc_id long, text string")
+    few, many = (rp.repeated_anchors(rows, buckets, 100).collect() for buckets in (4, 64))
+    assert sorted(few) == sorted(many) and {r.doc_id for r in few} == set(range(1, 60, 2))

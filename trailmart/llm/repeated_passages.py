@@ -84,9 +84,9 @@ def _deltas(values: np.ndarray) -> np.ndarray:
 
 
 def repeated_anchors(documents: DataFrame, buckets: int, size: int) -> DataFrame:
-    """``doc_id, anchors``: numbers (from 0, packed) of a document's anchors whose hash occurs elsewhere too.
+    """``doc_id, anchor``: the numbers (from 0) of each document's anchors whose hash occurs elsewhere too.
 
-    A document may have several rows. An anchor that repeats inside a task is
+    One row per anchor, so the rows follow the repeated text. An anchor that repeats inside a task is
     settled there and sent only once, so a very frequent one does not fill a bucket.
     """
 
@@ -146,16 +146,11 @@ def repeated_anchors(documents: DataFrame, buckets: int, size: int) -> DataFrame
         again &= number >= 0
         doc = np.concatenate([read("known_docs"), doc[again]])
         number = np.concatenate([read("known_numbers"), number[again]])
-        order = np.lexsort((number, doc))
-        doc, number = doc[order], number[order].astype(np.uint32)
-        cuts = np.flatnonzero(np.diff(doc, prepend=doc[:1] - 1)) if len(doc) else np.zeros(0, np.int64)
-        return pa.table({"doc_id": pa.array(doc[cuts], pa.int64()),
-                         "anchors": pa.array([x.tobytes() for x in np.split(number, cuts[1:])] if len(doc) else [],
-                                             pa.binary())})
+        return pa.table({"doc_id": pa.array(doc, pa.int64()), "anchor": pa.array(number, pa.int64()).cast(pa.int32())})
 
     sent = documents.mapInArrow(send, "bucket int, known_docs binary, known_numbers binary, docs binary, numbers binary, "
                                       "hashes binary")
-    return sent.groupBy("bucket").applyInArrow(answer, "doc_id long, anchors binary")
+    return sent.groupBy("bucket").applyInArrow(answer, "doc_id long, anchor int")
 
 
 def shared_length(a: bytes, b: bytes, known: int = 0) -> int:
@@ -265,7 +260,7 @@ def repeated_windows(right_shared: np.ndarray, rights: Sequence[bytes], lefts: S
 
 
 def _spans_of_suffixes(candidates: DataFrame, buckets: int, size: int) -> DataFrame:
-    """``doc_id, start, end`` from documents with ``text`` and ``anchors``, a list of packed anchor numbers."""
+    """``doc_id, start, end`` from documents with ``text`` and ``anchors``, a list of anchor numbers."""
 
     def send(batches):
         suffixes = []
@@ -298,9 +293,9 @@ def _spans_of_suffixes(candidates: DataFrame, buckets: int, size: int) -> DataFr
                 names=["bucket", "shared", "sizes", "rest", "left_sizes", "lefts", "docs", "places", "known"])
 
         for batch in small_batches(batches):
-            for doc_id, text, chosen in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "anchors"))):
+            for doc_id, text, chosen in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["anchors"]):
                 data = text.encode("utf-8", "replace")
-                numbers = np.frombuffer(b"".join(chosen), dtype=np.uint32)
+                numbers = np.sort(chosen.values.to_numpy())
                 found = [c[numbers[numbers < len(c)]] for c in anchors(data, size)]
                 for place, value, first, last in zip(*(c.tolist() for c in found)):
                     suffixes.append((data[place:last + size], data[first:place][::-1], doc_id, place,
@@ -353,7 +348,7 @@ def repeated_passages(documents: DataFrame, size: int = PASSAGE_BYTES) -> DataFr
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(4, -(-total // BUCKET_TEXT_BYTES))
-    chosen = repeated_anchors(texts, buckets, size).groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
+    chosen = repeated_anchors(texts, buckets, size).groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
     # Sorted, so that a task that runs again sends the same runs.
     candidates = texts.join(chosen, "doc_id").sortWithinPartitions("doc_id")
     return (_spans_of_suffixes(candidates, buckets, size)
