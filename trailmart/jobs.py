@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from trailmart import settings
 from trailmart.operators.incremental import BATCH_DAY, late_rows, with_batch_day
 from trailmart.plans import (approx, buying, dashboards, history, landing, landing_refresh, publish, quality, reconcile, refresh,
-                             reports, star)
+                             reports, restated, star)
+from trailmart.plans.bronze import accepted_feed_rows
 from trailmart.plans.warehouse import Warehouse, build_warehouse
 from trailmart.sources import feeds as feed_defs
 from trailmart.session import shared_dir
@@ -392,6 +393,10 @@ def sales_forecast(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF) -
     return buying.sales_forecast(stored.fact_sales, stored.dim_products, as_of)
 
 
+def revenue_revisions(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return restated.revenue_revisions(accepted_feed_rows(read_feed(spark, feed_dir, feed_defs.SALES)))
+
+
 # --- scheduled refresh -------------------------------------------------------
 
 def _job_dir(spark: SparkSession, *parameters: object) -> str:
