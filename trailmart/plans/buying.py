@@ -11,6 +11,9 @@ from trailmart import settings
 
 BUNDLE_PARTNERS = 10
 FORECAST_MONTHS = 6
+# Months that a category's trend and its level are fitted to.
+TREND_MONTHS = 24
+LEVEL_MONTHS = 12
 
 
 def cohort_retention(fact: DataFrame) -> DataFrame:
@@ -75,17 +78,31 @@ def sales_forecast(fact: DataFrame, products: DataFrame, as_of: dt.date = settin
                    months: int = FORECAST_MONTHS) -> DataFrame:
     """Monthly sales per category for the next ``months`` months, and for the last ones as a backtest.
 
-    The forecast of a month is the sales of the same month a year before: demand
-    for outdoor gear follows the seasons. A month without sales counts as 0.
+    Each category gets a damped trend: halfway between its mean month of the last
+    year and a line fitted to its last two years. The backtest is fitted without
+    the months it forecasts. A month without sales counts as 0 from the
+    category's first sale on, and a category without any earlier sale is forecast as 0.
     """
     dated = fact.where(F.col("order_date") <= F.lit(as_of)).join(
         products.select("product_key", "category"), "product_key").where("category IS NOT NULL")
     monthly = dated.groupBy("category", F.trunc("order_date", "month").alias("month")).agg(F.sum("sales_amount").alias("sales"))
     last = monthly.select(F.max("month")).scalar()
-    wanted = (monthly.select("category").distinct()
-              .select("category", F.explode(F.sequence(F.lit(1 - months), F.lit(months))).alias("ahead"))
-              .select("category", "ahead", F.add_months(last, F.col("ahead")).alias("month")))
-    year_before = monthly.select("category", F.add_months("month", 12).alias("month"), F.col("sales").alias("before"))
-    found = wanted.join(monthly, ["category", "month"], "left").join(year_before, ["category", "month"], "left")
-    return found.select("category", "month", F.when(F.col("ahead") <= 0, F.coalesce("sales", F.lit(0))).alias("total_sales"),
-                        F.coalesce("before", F.lit(0)).cast("double").alias("forecast_sales"))
+    # From here on there is a row per category and month: months count from the last one with sales, which is 0.
+    monthly = monthly.select("category", F.months_between("month", last).cast("int").alias("month"),
+                             F.coalesce("sales", F.lit(0)).alias("sales"))
+    started = monthly.groupBy("category").agg(F.min("month").alias("first"))
+    past = started.select("category", "first", F.explode(F.array(F.lit(-months), F.lit(0))).alias("origin")).select(
+        "*", F.explode(F.sequence(F.lit(1 - TREND_MONTHS), F.lit(0))).alias("back")).select(
+        "category", "origin", "back", "first", (F.col("origin") + F.col("back")).alias("month")).where("month >= first")
+    seen = past.join(monthly, ["category", "month"], "left").withColumn("sales", F.coalesce("sales", F.lit(0)).cast("double"))
+    fitted = seen.groupBy("category", "origin").agg(
+        F.avg(F.when(F.col("back") > -LEVEL_MONTHS, F.col("sales"))).alias("level"),
+        F.regr_slope("sales", "back").alias("slope"), F.regr_intercept("sales", "back").alias("now"))
+    wanted = started.select("category", F.explode(F.sequence(F.lit(1 - months), F.lit(months))).alias("month")).withColumn(
+        "origin", F.when(F.col("month") <= 0, -months).otherwise(0))
+    found = wanted.join(monthly, ["category", "month"], "left").join(fitted, ["category", "origin"], "left")
+    line = F.col("now") + F.col("slope") * (F.col("month") - F.col("origin"))
+    forecast = (F.col("level") + F.coalesce(line, "level")) / 2
+    return found.select("category", F.add_months(last, F.col("month")).alias("month"),
+                        F.when(F.col("month") <= 0, F.coalesce("sales", F.lit(0))).alias("total_sales"),
+                        F.greatest(F.coalesce(forecast, F.lit(0.0)), F.lit(0.0)).alias("forecast_sales"))
