@@ -1,10 +1,9 @@
 """Job entry points: each takes a Spark session and the folder holding the raw feed tables.
 
-The star schema is built once per Spark application, feed folder and
+The star schema is built once per Spark application, state of the feeds and
 parameter set, and stored as Parquet tables under ``spark.checkpoint.dir``,
 so every report of a session reads the same stored silver and gold tables
-instead of re-running the cleaning and merge plans. Rebuild with a new
-application when the feeds change.
+instead of re-running the cleaning and merge plans.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from trailmart.plans import (approx, buying, dashboards, history, landing, landi
 from trailmart.plans.bronze import accepted_feed_rows
 from trailmart.plans.warehouse import Warehouse, build_warehouse
 from trailmart.sources import feeds as feed_defs
-from trailmart.session import shared_dir
+from trailmart.session import shared_dir, table_state
 from trailmart.sources.feeds import read_feed, read_raw_feeds
 
 AS_OF = settings.DEFAULT_AS_OF
@@ -35,8 +34,9 @@ _warehouses: dict[tuple, Warehouse] = {}
 
 def warehouse(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF,
               run_ts: dt.datetime = RUN_TS) -> Warehouse:
-    """The warehouse of ``feed_dir``, built on first use in this Spark application."""
-    key = (spark.sparkContext.applicationId, os.path.normpath(feed_dir), as_of, run_ts)
+    """The warehouse of ``feed_dir``, built on first use in this Spark application and whenever a feed has changed."""
+    state = tuple(table_state(spark, f"{feed_dir.rstrip('/')}/{name}.parquet") for name in feed_defs.FEEDS)
+    key = (spark.sparkContext.applicationId, os.path.normpath(feed_dir), state, as_of, run_ts)
     if key not in _warehouses:
         _warehouses[key] = build_warehouse(read_raw_feeds(spark, feed_dir), as_of, run_ts)
     return _warehouses[key]

@@ -51,6 +51,12 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def table_state(spark: SparkSession, location: str) -> tuple[int, int]:
+    """When a stored table last changed and its bytes, to notice that it has been written anew."""
+    path, files = _file_system(spark, location)
+    return files.getFileStatus(path).getModificationTime(), files.getContentSummary(path).getLength()
+
+
 def read_if_stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing was ever written there; any other failure is raised."""
     try:
