@@ -49,8 +49,8 @@ def document_rules(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rule counts of each document, and whether it is kept."""
     documents, labels = (read_table(spark, table_dir, t) for t in ("documents", "labels"))
     model = quality_rules.train(documents, labels)
-    return documents.select("doc_id", quality_rules.quality_rules(F.col("text"), model).alias("rules")) \
-        .select("doc_id", "rules.*")
+    ruled = documents.select("doc_id", quality_rules.quality_rules(F.col("text"), model).alias("rules")).select("doc_id", "rules.*")
+    return ruled.select(*[c for c in ruled.columns if c != "ratio"], "ratio")
 
 
 def packed_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
