@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from trailmart import settings
 from trailmart.operators.incremental import BATCH_DAY, late_rows, with_batch_day
-from trailmart.plans import (approx, buying, dashboards, history, landing, landing_refresh, publish, quality, reconcile, refresh,
-                             reports, restated, star)
+from trailmart.plans import (approx, buying, dashboards, erase, history, landing, landing_refresh, publish, quality, reconcile,
+                             refresh, repeat_buyers, reports, restated, star)
 from trailmart.plans.bronze import accepted_feed_rows
 from trailmart.plans.warehouse import Warehouse, build_warehouse
 from trailmart.sources import feeds as feed_defs
@@ -393,6 +394,11 @@ def sales_forecast(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF) -
     return buying.sales_forecast(stored.fact_sales, stored.dim_products, as_of)
 
 
+def predict_repeat_buyers(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    stored = warehouse(spark, feed_dir, as_of)
+    return repeat_buyers.predict_repeat_buyers(stored.silver_sales, stored.silver_customers, as_of)
+
+
 def revenue_revisions(spark: SparkSession, feed_dir: str) -> DataFrame:
     return restated.revenue_revisions(accepted_feed_rows(read_feed(spark, feed_dir, feed_defs.SALES)))
 
@@ -433,6 +439,15 @@ def recover_late_rows(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF
     return refresh.recover_late_rows(spark, feeds, target, as_of, run_ts)
 
 
+def erase_inactive_customers(spark: SparkSession, feed_dir: str, as_of: dt.date = AS_OF, months: int = erase.INACTIVE_MONTHS,
+                             warehouse_dir: str | None = None, erased_dir: str | None = None) -> DataFrame:
+    """Refresh, then write the warehouse without inactive customers to ``erased_dir``, a new folder; counts per table."""
+    target = warehouse_dir or _job_dir(spark, os.path.normpath(feed_dir), as_of, RUN_TS)
+    refresh.refresh_warehouse(spark, read_raw_feeds(spark, feed_dir), target, as_of)
+    return erase.erase_inactive_customers(spark, target, erased_dir or f"{target.rstrip('/')}-erased-{uuid.uuid4().hex[:8]}",
+                                          as_of, months)
+
+
 def refresh_from_landing(spark: SparkSession, landing_dir: str, as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS,
                          warehouse_dir: str | None = None) -> DataFrame:
     """Load new CSV files of ``<landing_dir>/<feed>/<yyyy-mm-dd>/`` and refresh the warehouse; rows per table.

@@ -29,6 +29,7 @@ USES = {
     "check_suite": ("customer_insights", "product_insights"),
     "revenue_by_tier": ("customer_insights",),
     "customer_changes": ("history_customers",),
+    "erase_inactive_customers": ("history_customers",),
 }
 TABLES = ("customer_information", "product_information", "sales_details", "customer_extras",
           "customer_location", "product_category", "landing_files")
