@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from trailmart.llm.logistic import sigmoid
 from trailmart.llm.samples import labelled_sample
 
-# Documents of each label that are learned from; longer ones than this many characters are not used for learning.
+# Documents of each label that are learned from, whatever their length.
 SAMPLE_PER_CLASS = 4000
-SAMPLE_MAX_CHARS = 20_000
 # A feature must occur in this many sampled documents; only so many, the most telling ones, are kept.
 MIN_DOCUMENTS = 4
 MAX_FEATURES = 4000
@@ -101,7 +100,7 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     sentences that hold them reach the driver. Without toxic
     documents every text gets a score near 0.
     """
-    sample = labelled_sample(documents.where(F.length("text") <= SAMPLE_MAX_CHARS), labels, label, per_class)
+    sample = labelled_sample(documents, labels, label, per_class)
 
     @F.arrow_udf("array<string>")
     def document_features(texts: pa.Array) -> pa.Array:
