@@ -120,6 +120,37 @@ def test_different_minima_agree_by_chance_in_a_quarter_of_the_lanes():
         assert 8 <= differing.count(0) <= 60
 
 
+def test_letters_of_one_template_need_few_full_checks(spark, monkeypatch):
+    # Made-up form letters: 30 slots with one of four words each; a typical pair is 0.6 similar.
+    rng = random.Random(11)
+    letters = [[rng.randrange(4) for _ in range(30)] for _ in range(600)]
+    # Some differ from another letter in few slots.
+    for i in range(0, 600, 40):
+        letters[i] = [rng.randrange(4) if k < 6 else v for k, v in enumerate(letters[i + 1])]
+    fixed = lambda k: " ".join(f"word{k}{c}" for c in "abcde")
+    docs = {i: " ".join(f"{fixed(k)} slot{k}value{v}" for k, v in enumerate(letter)) for i, letter in enumerate(letters)}
+    checked, confirm = [], near_duplicates._confirm
+
+    def counted(pairs, *rest):
+        checked.append(pairs.count())
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counted)
+    frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(frame, 2, 80).collect()}
+    # A slot is part of two word pairs (the last one of one), all others are shared.
+    parent = {i: i for i in docs}
+    for _ in range(3):
+        for a in docs:
+            for b in docs:
+                differing = sum((1 if k == 29 else 2) for k in range(30) if letters[a][k] != letters[b][k])
+                if 100 * (179 - differing) >= 80 * (179 + differing):
+                    parent[a] = parent[b] = min(parent[a], parent[b])
+    assert got == parent and len(set(parent.values())) < 600
+    # The first round takes at most one pair per document and band, the second is left with few of all pairs.
+    assert checked[0] <= 600 * near_duplicates.BANDS and checked[1] < 600 * 599 / 2 / 20, checked
+
+
 def test_near_duplicates_of_no_rows(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
