@@ -198,3 +198,42 @@ def test_sales_rank_ties_share_a_rank(frames):
     fact, products, customers = frames(lines, customers=customers)
     out = {r.country: r.revenue_rank for r in dashboards.sales_by_country(fact, products, customers).collect()}
     assert out == {"A": 1, "B": 1, "C": 3}
+
+
+def test_totals_and_shares_of_revenue(frames):
+    lines = [line("a", product=1, sales=60, qty=2), line("a", product=2, sales=30, qty=1),
+             line("b", product=None, sales=10, qty=5), line("c", product=2, sales=None, qty=1)]
+    fact, products, _ = frames(lines, products=[product(1, cost=10), product(2, cost=5, subcategory="Mountain")])
+    total = dashboards.kpi_totals(fact, products).first()
+    # The line without a product has no cost: 2 * 10 + 5 + 5.
+    assert total.asDict() == {"total_revenue": 100, "total_cost": 30, "total_profit": 70, "profit_margin": 0.7,
+                              "order_count": 3, "line_count": 4}
+    shares = {r.subcategory: (r.revenue, r.revenue_share_pct) for r in dashboards.subcategory_share(fact, products).collect()}
+    assert shares == {"Road": (60, 60.0), "Mountain": (30, 30.0), None: (10, 10.0)}
+
+
+def test_customer_shares_by_age_and_gender(frames):
+    # On 2025-08-01 these are 30, 31, 50 and 51 years old; one birth date is unknown.
+    births = [D(1994, 9, 1), D(1994, 7, 1), D(1974, 9, 1), D(1974, 7, 1), None]
+    _, _, customers = frames([line("a")], customers=[
+        customer(i, birth=b, gender="Unknown" if b is None else "Male") for i, b in enumerate(births)])
+    ages = {r.age_band: (r.customers, r.share_pct) for r in dashboards.customers_by_age(customers, D(2025, 8, 1)).collect()}
+    assert ages == {"Up to 30": (1, 20.0), "31-50": (2, 40.0), "Over 50": (1, 20.0), "Unknown": (1, 20.0)}
+    genders = {r.gender: (r.customers, r.share_pct) for r in dashboards.gender_completeness(customers).collect()}
+    assert genders == {"Male": (4, 80.0), "Unknown": (1, 20.0)}
+
+
+def test_spend_by_marital_status_counts_each_buyer_once(frames):
+    lines = [line("a", customer=1, sales=10), line("b", customer=1, sales=20), line("c", customer=2, sales=30),
+             line("d", customer=3, sales=5), line("e", customer=None, sales=7)]
+    fact, _, customers = frames(lines, customers=[customer(1), customer(2), customer(3, marital="Married"), customer(4)])
+    out = {r.marital_status: (r.revenue, r.buyers, r.revenue_per_buyer)
+           for r in dashboards.spend_by_marital_status(fact, customers).collect()}
+    # Lines without a customer have revenue and no buyer to divide it by.
+    assert out == {"Single": (60, 2, 30.0), "Married": (5, 1, 5.0), None: (7, 0, None)}
+
+
+def test_tier_shares_of_customers_and_revenue(spark):
+    insights = spark.createDataFrame([("VIP", 60), ("New", 30), ("New", 10), ("New", None)], "customer_tier string, total_revenue long")
+    out = {r.customer_tier: tuple(r)[1:] for r in dashboards.revenue_by_tier(insights).collect()}
+    assert out == {"VIP": (1, 60, 25.0, 60.0), "New": (3, 40, 75.0, 40.0)}
