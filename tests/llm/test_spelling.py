@@ -4,7 +4,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from tests.test_plans import plan_text
 from trailmart.llm import spelling
+from trailmart.session import materialize
 
 
 def one_edit(a, b):
@@ -23,6 +25,13 @@ def test_near_words_equal_a_comparison_of_all_pairs(spark):
     assert got == sorted((a, i, b, j) for i, a in enumerate(words) for j, b in enumerate(words) if one_edit(a, b))
 
 
+def test_stored_words_are_never_gathered_for_a_broadcast(spark):
+    words = [w for w in ("parcel", "marcel", "varcel", "garden") for _ in range(6)]
+    found = spelling.spelling_variants(spark.createDataFrame([(w,) for w in words], "word string"))
+    stored = materialize(found.select("word", "n"), "test-words")
+    assert "Broadcast" not in plan_text(found) + plan_text(spelling.near_words(stored))
+
+
 def test_forms_are_followed_to_the_root(spark):
     counts = {"organize": 900, "organise": 150, "organis": 30, "organs": 6, "harbour": 40, "harbouR": 9, "garden": 4,
               "parcel": 30, "marcel": 30, "varcel": 6, "short": 99}

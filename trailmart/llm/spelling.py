@@ -51,7 +51,8 @@ def near_words(words: DataFrame) -> DataFrame:
         _chunk_keys(F.col("word"), length, 0),
         F.when(length > 1, _chunk_keys(F.col("word"), length - 1, 1)).otherwise(F.array().cast("array<long>"))))
         .alias("key"))
-    candidates = chunks.join(grams, "key").where(
+    # The keys are many times larger than the stored words, whose size would suggest a broadcast.
+    candidates = chunks.join(grams.hint("merge"), "key").where(
         (F.length("word") < F.length("other")) | ((F.length("word") == F.length("other")) & (F.col("word") < F.col("other"))))
     near = candidates.where(F.levenshtein("word", "other") == 1).select("word", "n", "other", "other_n").distinct()
     return near.select(F.explode(F.array(
@@ -69,7 +70,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     reached = materialize(forms.select("word", F.col("form").alias("root")), "word-roots")
     while True:
         onward = reached.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        further = materialize(reached.join(onward, "root", "left").select(
+        further = materialize(reached.join(onward.hint("merge"), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word-roots")
         discard(reached)
         reached = further
@@ -95,6 +96,7 @@ def spelling_variants(occurrences: DataFrame, min_length: int = MIN_LENGTH, min_
     near = materialize(near.select("word", "n_near", F.when(dominant, F.col("best.form")).alias("form"),
                                    F.when(dominant, -F.col("best.rank")).alias("form_n")), "near-words")
     roots = _roots(near.where(F.col("form").isNotNull()))
-    return words.join(near, "word", "left").join(roots, "word", "left").select(
+    # All three grow with the vocabulary, so none is gathered on the driver for a broadcast.
+    return words.join(near.hint("merge"), "word", "left").join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
         "form_n")
