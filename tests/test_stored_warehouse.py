@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trailmart.operators.incremental import overlay, recoverable_rows, upsert
 from trailmart.plans import compact, dashboards, landing_refresh, refresh
-from trailmart.sources.feeds import SALES, RawFeeds, read_raw_feeds
+from trailmart.sources.feeds import CATEGORIES, SALES, RawFeeds, read_raw_feeds
 from trailmart.sources.text_lines import numbered_lines, read_lines
 from trailmart.streaming import landed_feeds
 
@@ -152,6 +152,15 @@ def test_columns_are_found_by_name_and_new_ones_are_added(spark, scratch):
     assert fill == {"cid": (3, 3, 3), "cntry": (3, 2, 2), "source_system": (3, 1, 1)}
 
 
+def test_a_landed_line_is_parsed_once(spark):
+    lines = spark.createDataFrame([("/a.csv", 2, '"7","x, ""y""",,""'), ("/a.csv", 3, '"7"')], "file_path string, line_no int, line string")
+    parsed = landed_feeds._parsed(lines, CATEGORIES, CATEGORIES.data_columns)
+    assert [tuple(r) for r in parsed.drop("file_path", "line").orderBy("line_no").collect()] == [
+        ("7", 'x, "y"', None, "", 2, None), ("7", None, None, None, 3, "field_count")]
+    plan = parsed.where("reason IS NULL")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv(") == 1
+
+
 def test_several_tasks_number_the_lines_of_one_file(spark, scratch):
     lines = [f"line {i} " + "x" * (i % 50) for i in range(1, 3001)]
     land(scratch, "feed", "2025-07-01", "long", *lines)
