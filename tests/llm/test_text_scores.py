@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.test_plans import plan_text
 from trailmart.llm import compression_quality, quality_rules, toxicity
+from trailmart.session import materialize
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +63,14 @@ def test_every_trusted_document_counts(spark):
     assert not any(np.frombuffer(model.ratios, dtype=np.float32))
 
 
+def test_labels_of_any_number_are_joined_in_one_way(spark):
+    documents = materialize(spark.range(30).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text")), "test-documents")
+    labels = materialize(documents.where("doc_id < 4").select("doc_id", F.lit(1).alias("quality")), "test-labels")
+    joined = quality_rules._with_trust(documents, labels, "quality")
+    assert "Broadcast" not in plan_text(joined)
+    assert joined.count() == 30 and joined.where("trusted").count() == 4
+
+
 def test_toxicity_finds_documents_and_their_sentences(spark, tables):
     documents, labels = tables
     model = toxicity.train(documents, labels.where("doc_id % 3 <> 1"))

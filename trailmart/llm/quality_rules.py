@@ -54,14 +54,22 @@ class RatioModel:
         return float(np.frombuffer(self.ratios, dtype=np.float32)[buckets].mean()) if len(buckets) else 0.0
 
 
+def _with_trust(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """``text, trusted`` of all documents; ``trusted`` is null for those that are not labelled 1.
+
+    The labels grow with the corpus, so both sides are shuffled at any size and none is gathered for a broadcast.
+    """
+    names = labels.where(F.col(label) == 1).select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    return documents.select("doc_id", "text").join(names.hint("merge"), "doc_id", "left").select("text", "trusted")
+
+
 def train(documents: DataFrame, labels: DataFrame, label: str = "quality") -> RatioModel:
     """Count the n-grams of all documents, and of all documents labelled 1, in one pass.
 
-    Tasks add up their own counts, so what is shuffled does not depend on the
-    length of the texts.
+    The texts are shuffled once, to meet their labels. Tasks then add up their
+    own counts, of at most one row per bucket.
     """
-    names = labels.where(F.col(label) == 1).select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    rows = documents.select("doc_id", "text").join(names, "doc_id", "left").select("text", "trusted")
+    rows = _with_trust(documents, labels, label)
 
     def count(batches):
         size = 1 << BUCKET_BITS
