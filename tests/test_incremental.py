@@ -103,3 +103,14 @@ def test_one_pass_replay_equals_loading_batch_by_batch(spark):
 def test_keep_latest_batch_accepts_any_sortable_batch_column(spark):
     df = spark.createDataFrame([("k", 1, "a"), ("k", 2, "b"), ("k", 2, "c")], "k string, b int, v string")
     assert sorted(r.v for r in keep_latest_batch(df, ["k"], "b").collect()) == ["b", "c"]
+
+
+def test_rows_whose_keys_come_in_one_batch_stay_where_they_are(spark):
+    rows = spark.range(0, 4000, numPartitions=4).select(
+        F.when(F.col("id") % 100 != 0, F.col("id")).alias("k"), (F.col("id") % 3).alias("b"), F.spark_partition_id().alias("read_in"))
+    again = spark.createDataFrame([(7, 5, -1), (8, 0, -1)], rows.schema)
+    out = keep_latest_batch(rows.unionByName(again), ["k"], "b").withColumn("found_in", F.spark_partition_id()).collect()
+    assert len(out) == 4000
+    assert [r.b for r in out if r.k == 7] == [5] and [r.b for r in out if r.k == 8] == [2]
+    moved = [r.k for r in out if r.read_in != r.found_in]
+    assert set(moved) <= {7, 8}
