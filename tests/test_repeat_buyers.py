@@ -33,3 +33,13 @@ def test_few_and_odd_orders(spark):
     found = predict_repeat_buyers(sales, customers)
     assert sorted((r.customer_id, r.bought) for r in found.collect()) == [(1, True), (5, False)]
     assert predict_repeat_buyers(sales.limit(0), customers).count() == 0
+
+
+def test_orders_are_counted_per_day_once(spark, scratch):
+    # Made-up orders of one reseller, several on most days.
+    orders = spark.range(2000).selectExpr("1L AS sls_cust_id", "CONCAT('R', id) AS sls_ord_num",
+                                          "DATE_ADD(DATE'2024-07-01', CAST(id % 300 AS INT)) AS sls_order_dt")
+    orders.write.parquet(f"{scratch}/sales")
+    found = predict_repeat_buyers(spark.read.parquet(f"{scratch}/sales"), spark.createDataFrame([(1,)], "cst_id long"))
+    assert [(r.customer_id, r.bought) for r in found.collect()] == [(1, True)]
+    assert not [file for file in found.inputFiles() if file.startswith(f"file://{scratch}")]

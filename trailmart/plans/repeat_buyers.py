@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmart import settings
+from trailmart.session import materialize
 
 HORIZON_DAYS = 90
 FEATURES = ("orders", "recent_orders", "days_since_last", "days_since_first")
@@ -17,13 +18,17 @@ FEATURES = ("orders", "recent_orders", "days_since_last", "days_since_first")
 STEPS = 4
 
 
-def _habits(orders: DataFrame, until: Column, horizon: int) -> DataFrame:
-    """Per customer with an order up to ``until``: the logarithms of ``FEATURES``, and whether they bought soon after."""
+def _habits(days: DataFrame, until: Column, horizon: int) -> DataFrame:
+    """Per customer with an order up to ``until``: the logarithms of ``FEATURES``, and whether they bought soon after.
+
+    ``days`` holds the number of orders per customer and day.
+    """
     known = F.col("day") <= until
     soon = (F.col("day") > until) & (F.col("day") <= F.date_add(until, horizon))
     recent = known & (F.col("day") > F.date_sub(until, 4 * horizon))
-    found = orders.groupBy("customer_id").agg(
-        F.count_if(known).alias("orders"), F.count_if(recent).alias("recent_orders"),
+    found = days.groupBy("customer_id").agg(
+        F.sum(F.when(known, F.col("orders")).otherwise(0)).alias("orders"),
+        F.sum(F.when(recent, F.col("orders")).otherwise(0)).alias("recent_orders"),
         F.datediff(until, F.max(F.when(known, F.col("day")))).alias("days_since_last"),
         F.datediff(until, F.min(F.when(known, F.col("day")))).alias("days_since_first"),
         F.coalesce(F.bool_or(soon), F.lit(False)).alias("bought"))
@@ -57,12 +62,16 @@ def predict_repeat_buyers(sales: DataFrame, customers: DataFrame, as_of: dt.date
     The backtest stands ``horizon`` days earlier and learns only from what was
     known then; ``bought`` tells who did buy afterwards. Customers whose first order is later have no row.
     """
-    orders = (sales.where(F.col("sls_ord_num").isNotNull() & (F.col("sls_order_dt") <= F.lit(as_of)))
-              .select(F.col("sls_cust_id").alias("customer_id"), "sls_ord_num", F.col("sls_order_dt").alias("day")).distinct()
-              .join(customers.select(F.col("cst_id").alias("customer_id")).distinct(), "customer_id", "left_semi"))
-    last = orders.agg(F.max("day")).first()[0] or as_of
+    known = customers.select(F.col("cst_id").alias("customer_id")).distinct()
+    # A reseller may place a large share of all orders, so they are counted per day before customers are looked up.
+    days = materialize(
+        sales.where(F.col("sls_ord_num").isNotNull() & (F.col("sls_order_dt") <= F.lit(as_of)))
+        .select(F.col("sls_cust_id").alias("customer_id"), "sls_ord_num", F.col("sls_order_dt").alias("day")).distinct()
+        .groupBy("customer_id", "day").agg(F.count("*").alias("orders"))
+        .join(known, "customer_id", "left_semi"), "order-days")
+    last = days.agg(F.max("day")).first()[0] or as_of
     now, then, before = (F.lit(last - dt.timedelta(days=back * horizon)) for back in range(3))
-    tested = _habits(orders, then, horizon)
-    backtest = tested.select("customer_id", _score(_habits(orders, before, horizon)).alias("backtest_score"), "bought")
-    following = _habits(orders, now, horizon).select("customer_id", _score(tested).alias("next_score"))
+    tested = _habits(days, then, horizon)
+    backtest = tested.select("customer_id", _score(_habits(days, before, horizon)).alias("backtest_score"), "bought")
+    following = _habits(days, now, horizon).select("customer_id", _score(tested).alias("next_score"))
     return backtest.join(following, "customer_id").select("customer_id", "backtest_score", "bought", "next_score")
