@@ -47,3 +47,12 @@ def test_updated_reports_equal_new_ones(spark, data_root, scratch):
     again = update_reports.update_reports(spark, warehouse, reports).collect()
     assert {tuple(r) for r in again} == {(name, rows, 0, 0) for name, (rows, *_) in found.items()}
     assert update_reports._last_update(spark, reports).update_no == 2
+
+
+def test_reports_are_compared_by_checksums_of_their_rows(spark):
+    schema = "product_key string, name string, other string, share double"
+    new = spark.createDataFrame([("1", "a", None, 0.0), ("2", "a", None, 0.0), ("3", None, "a", 0.5), ("4", "b", "b", None)], schema)
+    old = spark.createDataFrame([("9", "a", None, -0.0), ("8", "a", None, 0.00001), ("7", "a", None, 0.0), ("6", "b", "b", None),
+                                 ("5", "a", None, 0.5)], schema)
+    assert update_reports.changed_rows(new, old) == (1, 2)
+    assert {kind for _, kind in update_reports.surplus_rows(new, old).dtypes} == {"bigint"}
